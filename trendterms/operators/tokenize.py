@@ -167,6 +167,13 @@ class TokenizerModel:
 
     # -- DataFrame steps ----------------------------------------------------
 
+    def token_array(self, text: Column) -> Column:
+        """Array of (source, token) for ``text``: dictionary hits, then general tokens."""
+        return F.concat(
+            F.transform(self.dictionary_hits(text), lambda x: F.struct(F.lit("dictionary").alias("source"), x.alias("token"))),
+            F.transform(self.general_tokens(text), lambda x: F.struct(F.lit("general").alias("source"), x.alias("token"))),
+        )
+
     def tokens(self, clean: DataFrame, text_col: str = "text_clean", keep=("post_id", "ts")) -> DataFrame:
         """One row per token: keep columns, token, source, tag, pos1, pos2.
 
@@ -175,11 +182,7 @@ class TokenizerModel:
         lookups.  Dictionary hits with a true segmentation become one token
         per piece.
         """
-        text = F.col(text_col)
-        toks = F.concat(
-            F.transform(self.dictionary_hits(text), lambda x: F.struct(F.lit("dictionary").alias("source"), x.alias("token"))),
-            F.transform(self.general_tokens(text), lambda x: F.struct(F.lit("general").alias("source"), x.alias("token"))),
-        )
+        toks = self.token_array(F.col(text_col))
         exploded = clean.select(*keep, F.explode(toks).alias("t")).select(*keep, "t.source", "t.token")
         return self.lookup(exploded)
 

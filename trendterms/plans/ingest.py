@@ -176,3 +176,133 @@ def keyword_match_counts(spark: SparkSession, root: str) -> DataFrame:
     stack = F.array(*[F.struct(F.lit(c).alias("config_name"), F.lit(p).alias("phrase"), F.col(f"c{i}").alias("n_rows"))
                       for i, (c, p, _) in enumerate(pairs)])
     return counts.select(F.explode(stack).alias("r")).select("r.config_name", "r.phrase", "r.n_rows")
+
+
+# -- reference SQL (DuckDB, tables registered as views under their names) ----
+
+POST_STREAM_SQL = """
+SELECT post_id, received_at AS ts, text, created_at, user_id, lang
+FROM posts WHERE text IS NOT NULL
+"""
+
+POST_PROJECTION_SQL = """
+SELECT post_id AS id, received_at AS ts, text AS body FROM posts
+"""
+
+FIRST_DELIVERY_SQL = """
+SELECT post_id, created_at, received_at, user_id, screen_name, lang, source, text, retweet_of, hashtags
+FROM posts
+QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY received_at) = 1
+"""
+
+SETTINGS_VALUES_SQL = """
+WITH l AS (
+  SELECT config_name, line_no, line FROM app_properties
+  WHERE NOT regexp_matches(line, '^\\s*$') AND NOT regexp_matches(line, '^\\s*[#!]')
+), p AS (
+  SELECT config_name, line_no,
+    CASE WHEN regexp_matches(line, '[=:]') THEN regexp_extract(line, '^([^=:]*)[=:]', 1) ELSE line END AS k,
+    CASE WHEN regexp_matches(line, '[=:]') THEN regexp_extract(line, '^[^=:]*[=:]((?s:.*))$', 1) ELSE '' END AS v
+  FROM l
+)
+SELECT config_name, regexp_replace(k, '^\\s+|\\s+$', '', 'g') AS key,
+       arg_max(regexp_replace(v, '^\\s+', ''), line_no) AS value
+FROM p GROUP BY 1, 2
+"""
+
+_ACCEPTED_SQL = """
+WITH l AS (
+  SELECT file_name, line_no, line, regexp_replace(line, '\\r$', '') AS c FROM dict_lines
+), s AS (
+  SELECT file_name, line_no, line, string_split(c, ',') AS f FROM l WHERE NOT regexp_matches(c, '^\\s*$')
+)
+"""
+
+DICTIONARY_ENTRIES_SQL = _ACCEPTED_SQL + """
+SELECT f[1] AS surface, f[2] AS segmentation, f[3] AS reading, f[4] AS tag, file_name, line_no
+FROM s WHERE len(f) = 4
+QUALIFY row_number() OVER (PARTITION BY f[1] ORDER BY file_name DESC, line_no DESC) = 1
+"""
+
+DICTIONARY_REJECTED_LINES_SQL = _ACCEPTED_SQL + """
+SELECT file_name, line_no, line, CAST(len(f) AS INTEGER) AS n_fields FROM s WHERE len(f) <> 4
+"""
+
+DICTIONARY_TAG_CONFLICTS_SQL = _ACCEPTED_SQL + """
+, a AS (SELECT f[1] AS surface, f[4] AS tag, file_name, line_no FROM s WHERE len(f) = 4)
+, w AS (SELECT surface, tag AS winning_tag FROM a
+        QUALIFY row_number() OVER (PARTITION BY surface ORDER BY file_name DESC, line_no DESC) = 1)
+SELECT a.surface, list_sort(list_distinct(list(a.tag))) AS tags, count(*) AS n_lines, any_value(w.winning_tag) AS winning_tag
+FROM a JOIN w USING (surface)
+GROUP BY a.surface HAVING count(DISTINCT a.tag) > 1
+"""
+
+DICTIONARY_NESTING_SQL = _ACCEPTED_SQL + """
+, d AS (SELECT f[1] AS surface, f[4] AS tag FROM s WHERE len(f) = 4
+        QUALIFY row_number() OVER (PARTITION BY f[1] ORDER BY file_name DESC, line_no DESC) = 1)
+SELECT o.surface AS "outer", i.surface AS "inner", o.tag AS outer_tag, i.tag AS inner_tag
+FROM d o JOIN d i ON o.surface <> i.surface AND length(i.surface) > 0 AND contains(o.surface, i.surface)
+"""
+
+LEXICON_POS_SQL = """
+SELECT surface, pos1, pos2, pos3, cost FROM lexicon
+QUALIFY row_number() OVER (PARTITION BY surface ORDER BY cost, pos1, pos2, pos3) = 1
+"""
+
+HIRAGANA_GATE_SQL = """
+SELECT post_id, received_at AS ts, text FROM posts
+WHERE text IS NOT NULL AND regexp_matches(text, '[\\x{3040}-\\x{309F}]')
+"""
+
+LITERAL_GATE_SQL = """
+SELECT post_id, received_at AS ts, text FROM posts
+WHERE text IS NOT NULL AND regexp_matches(text, '[\\x{30}-\\x{A5}]')
+"""
+
+URL_STRIPPED_SQL = """
+SELECT post_id, received_at AS ts, regexp_replace(text, 'https?://[\\x{21}-\\x{7E}]+', '', 'g') AS text_clean
+FROM posts WHERE text IS NOT NULL
+"""
+
+LAUGHTER_STRIPPED_SQL = """
+SELECT post_id, received_at AS ts, replace(text, chr(65367), '') AS text_clean
+FROM posts WHERE text IS NOT NULL
+"""
+
+CLEANED_TEXT_SQL = """
+SELECT post_id, received_at AS ts,
+       replace(regexp_replace(text, 'https?://[\\x{21}-\\x{7E}]+', '', 'g'), chr(65367), '') AS text_clean
+FROM posts WHERE text IS NOT NULL AND regexp_matches(text, '[\\x{3040}-\\x{309F}]')
+"""
+
+LITERAL_CLEANED_TEXT_SQL = """
+SELECT post_id, received_at AS ts,
+       replace(regexp_replace(text, 'https*://[^\\n\\r\\x{85}\\x{2028}\\x{2029}]*/', '', 'g'), '¥¥uff57', '') AS text_clean
+FROM posts WHERE text IS NOT NULL AND regexp_matches(text, '[\\x{30}-\\x{A5}]')
+"""
+
+LATE_POSTS_BY_MINUTE_SQL = """
+SELECT date_trunc('minute', received_at) AS minute, count(*) AS n_rows,
+       count(*) FILTER (WHERE created_at IS NULL) AS n_null_created,
+       count(*) FILTER (WHERE created_at < date_trunc('minute', received_at)) AS n_late,
+       count(*) FILTER (WHERE created_at > received_at) AS n_future,
+       max(epoch_us(received_at) - epoch_us(created_at)) / 1e6 AS max_lag_seconds
+FROM posts GROUP BY 1
+"""
+
+GATE_COUNTS_BY_MINUTE_SQL = """
+SELECT date_trunc('minute', received_at) AS minute, count(*) AS n_rows,
+       count(*) FILTER (WHERE text IS NULL) AS n_null_text,
+       count(*) FILTER (WHERE regexp_matches(text, '[\\x{3040}-\\x{309F}]')) AS n_gated,
+       count(*) FILTER (WHERE regexp_matches(text, '[\\x{30}-\\x{A5}]')) AS n_gated_literal
+FROM posts GROUP BY 1
+"""
+
+ZERO_DELAY_LATE_ROWS_SQL = """
+WITH p AS (SELECT post_id, created_at, received_at, date_trunc('minute', received_at) AS b
+           FROM posts WHERE text IS NOT NULL),
+m AS (SELECT b, max(created_at) AS mx FROM p GROUP BY b),
+w AS (SELECT b, max(mx) OVER (ORDER BY b ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS watermark FROM m)
+SELECT post_id, created_at, received_at, watermark FROM p JOIN w USING (b)
+WHERE created_at IS NULL OR created_at < watermark
+"""

@@ -63,6 +63,26 @@ class TermRules:
     def terms(self, stream: DataFrame, keep=("post_id", "ts")) -> DataFrame:
         return select_terms(self.tokens(stream, keep), self.profiles, self.min_length, keep=keep)
 
+    def stream_terms(self, stream: DataFrame, keep=("ts",)) -> DataFrame:
+        """One profile's terms, keeping a null-term row for every post without terms.
+
+        Gate and keyword conditions are evaluated inside the token array
+        rather than as filters, so every post reaches the rows downstream and
+        a watermark defined on the stream sees every arrival.
+        """
+        from trendterms.operators.terms import profile_test
+        if len(self.profiles) != 1:
+            raise ValueError("stream_terms takes exactly one profile")
+        text = F.col("text")
+        ok = tx.passes_gate(text, self.text_rules, self.gate_pattern) & tx.matches_keywords(text, self.keywords)
+        toks = self.tokenizer.token_array(tx.clean(text, self.text_rules))
+        empty = F.filter(toks, lambda x: F.lit(False))
+        arr = F.when(F.coalesce(ok, F.lit(False)), toks).otherwise(empty)
+        exploded = stream.select(*keep, F.explode_outer(arr).alias("t")).select(*keep, "t.source", "t.token")
+        looked = self.tokenizer.lookup(exploded)
+        term = F.when(F.coalesce(profile_test(self.profiles[0], self.min_length), F.lit(False)), F.col("token"))
+        return looked.select(*keep, term.alias("term"))
+
 
 def window_counts(terms: DataFrame, ticks: TickRange, lengths=WINDOW_LENGTHS, keys=("profile",)) -> DataFrame:
     """keys, window_minutes, window_end, term, n for every tick and window length."""

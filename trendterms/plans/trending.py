@@ -267,3 +267,18 @@ def approx_top_terms(spark: SparkSession, root: str, phi: float = 0.001, epsilon
     from trendterms.operators.sketches import heavy_hitters
     t = Context(spark, root).terms(("nouns",)).select("term")
     return heavy_hitters(t, "term", phi, epsilon)
+
+
+def kafka_publish(spark: SparkSession, root: str) -> DataFrame:
+    """Send the dictionary messages to the queue, per topic in window_end order.
+
+    The servers come from the session setting
+    ``spark.trendterms.kafka.bootstrap.servers``; without it nothing is sent.
+    Returns the rows in the order they are sent.
+    """
+    from trendterms.sinks.kafka import ordered_messages, publish
+    messages = topic_routing(spark, root)
+    servers = spark.conf.get("spark.trendterms.kafka.bootstrap.servers", None)
+    if servers:
+        publish(messages, servers)
+    return ordered_messages(messages)
