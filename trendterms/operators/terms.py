@@ -26,7 +26,9 @@ MIN_LENGTH = 2
 
 
 def long_enough(token: Column, min_length: int = MIN_LENGTH) -> Column:
-    return utf16_length(token) >= min_length
+    """At least ``min_length`` UTF-16 code units.  Tokens with that many code
+    points pass at once; only shorter ones are measured in UTF-16."""
+    return F.when(F.length(token) >= min_length, F.lit(True)).otherwise(utf16_length(token) >= min_length)
 
 
 def is_custom_noun(source: Column, tag: Column) -> Column:

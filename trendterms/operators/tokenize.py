@@ -55,14 +55,22 @@ PROPER = "固有名詞"      # noun subclass: proper
 MAX_REFERENCE_ROWS = 2_000_000
 
 
+def _in_ranges(cp: Column, ranges) -> Column:
+    test = None
+    for lo, hi in ranges:
+        t = cp.between(lo, hi) if lo != hi else (cp == lo)
+        test = t if test is None else (test | t)
+    return test
+
+
 def script_class(col: Column) -> Column:
     """The script class name of the first code point of ``col``, or null."""
-    first = F.substring(col, 1, 1)
-    return (F.when(first.rlike(KANJI_CLASS), "kanji")
-            .when(first.rlike(KATAKANA_CLASS), "katakana")
-            .when(first.rlike(HIRAGANA_CLASS), "hiragana")
-            .when(first.rlike(LATIN_CLASS), "latin")
-            .when(first.rlike(DIGIT_CLASS), "digit"))
+    cp = F.ascii(col)            # the first code point
+    return (F.when(_in_ranges(cp, KANJI), "kanji")
+            .when(_in_ranges(cp, KATAKANA), "katakana")
+            .when(_in_ranges(cp, HIRAGANA), "hiragana")
+            .when(_in_ranges(cp, LATIN), "latin")
+            .when(_in_ranges(cp, DIGITS), "digit"))
 
 
 def _collect_bounded(df: DataFrame, what: str) -> list:
@@ -118,15 +126,9 @@ class TokenizerModel:
     n_dictionary: int
     n_lexicon: int
 
-    @classmethod
-    def build(cls, dictionary: DataFrame, lexicon: DataFrame | None,
-              split_compounds: bool = True) -> "TokenizerModel":
-        spark = dictionary.sparkSession
-        surfaces = [r[0] for r in _collect_bounded(dictionary.select("surface"), "dictionary")]
-        dict_pattern = longest_match_pattern(surfaces)
-        if lexicon is None:
-            lexicon = spark.createDataFrame([], "surface string, cost int, pos1 string, pos2 string, pos3 string")
-        lex = lexicon_scan(lexicon)
+    @staticmethod
+    def general_pass(lexicon: DataFrame, split_compounds: bool = True) -> tuple[str, int]:
+        """The general-pass pattern: usable lexicon surfaces, then script runs."""
         usable = lexicon.select("surface").distinct().where(
             (F.length("surface") > 0) & ~F.col("surface").rlike(LATIN_CLASS))
         if split_compounds:
@@ -134,8 +136,20 @@ class TokenizerModel:
         lex_surfaces = [r[0] for r in _collect_bounded(usable, "lexicon")]
         lex_pattern = longest_match_pattern(lex_surfaces)
         general = SCRIPT_RUNS if lex_pattern is None else "(?:" + lex_pattern + ")|" + SCRIPT_RUNS
-        return cls(dictionary=dictionary, lexicon_pos=lex, dict_pattern=dict_pattern,
-                   general_pattern=general, n_dictionary=len(surfaces), n_lexicon=len(lex_surfaces))
+        return general, len(lex_surfaces)
+
+    @classmethod
+    def build(cls, dictionary: DataFrame, lexicon: DataFrame | None,
+              split_compounds: bool = True, general: tuple[str, int] | None = None) -> "TokenizerModel":
+        """Compile a tokenizer.  ``general`` reuses a pattern from :meth:`general_pass`."""
+        spark = dictionary.sparkSession
+        surfaces = [r[0] for r in _collect_bounded(dictionary.select("surface"), "dictionary")]
+        dict_pattern = longest_match_pattern(surfaces)
+        if lexicon is None:
+            lexicon = spark.createDataFrame([], "surface string, cost int, pos1 string, pos2 string, pos3 string")
+        general_pattern, n_lexicon = general or cls.general_pass(lexicon, split_compounds)
+        return cls(dictionary=dictionary, lexicon_pos=lexicon_scan(lexicon), dict_pattern=dict_pattern,
+                   general_pattern=general_pattern, n_dictionary=len(surfaces), n_lexicon=n_lexicon)
 
     # -- column expressions -------------------------------------------------
 
@@ -167,14 +181,21 @@ class TokenizerModel:
 
     # -- DataFrame steps ----------------------------------------------------
 
-    def token_array(self, text: Column) -> Column:
-        """Array of (source, token) for ``text``: dictionary hits, then general tokens."""
-        return F.concat(
-            F.transform(self.dictionary_hits(text), lambda x: F.struct(F.lit("dictionary").alias("source"), x.alias("token"))),
-            F.transform(self.general_tokens(text), lambda x: F.struct(F.lit("general").alias("source"), x.alias("token"))),
-        )
+    def token_array(self, text: Column, general: bool = True) -> Column:
+        """Array of (source, token) for ``text``: dictionary hits, then general tokens.
 
-    def tokens(self, clean: DataFrame, text_col: str = "text_clean", keep=("post_id", "ts")) -> DataFrame:
+        ``general=False`` skips the general pass, for rules that count only
+        dictionary terms.
+        """
+        hits = F.transform(self.dictionary_hits(text),
+                           lambda x: F.struct(F.lit("dictionary").alias("source"), x.alias("token")))
+        if not general:
+            return hits
+        return F.concat(hits, F.transform(self.general_tokens(text),
+                                          lambda x: F.struct(F.lit("general").alias("source"), x.alias("token"))))
+
+    def tokens(self, clean: DataFrame, text_col: str = "text_clean", keep=("post_id", "ts"),
+               general: bool = True) -> DataFrame:
         """One row per token: keep columns, token, source, tag, pos1, pos2.
 
         The text is scanned once per pass and exploded once; dictionary and
@@ -182,18 +203,21 @@ class TokenizerModel:
         lookups.  Dictionary hits with a true segmentation become one token
         per piece.
         """
-        toks = self.token_array(F.col(text_col))
+        toks = self.token_array(F.col(text_col), general)
         exploded = clean.select(*keep, F.explode(toks).alias("t")).select(*keep, "t.source", "t.token")
-        return self.lookup(exploded)
+        return self.lookup(exploded, general)
 
-    def lookup(self, exploded: DataFrame) -> DataFrame:
+    def lookup(self, exploded: DataFrame, general: bool = True) -> DataFrame:
         """Attach tags (dictionary tokens) and parts of speech (general tokens)."""
         is_dict = F.col("source") == "dictionary"
         with_dict = exploded.join(self._dict_lookup(), (F.col("token") == F.col("d_surface")) & is_dict, "left")
         pieces = segment_pieces(F.col("token"), F.col("d_seg"))
         seg = (with_dict.withColumn("piece", F.explode(F.when(is_dict, pieces).otherwise(F.array(F.col("token")))))
                .withColumn("token", F.col("piece")))
-        with_lex = seg.join(self._lex_lookup(), (F.col("token") == F.col("l_surface")) & ~is_dict, "left")
+        if general:
+            with_lex = seg.join(self._lex_lookup(), (F.col("token") == F.col("l_surface")) & ~is_dict, "left")
+        else:
+            with_lex = seg.select("*", *[F.lit(None).cast("string").alias(c) for c in ("l_surface", "l_pos1", "l_pos2")])
         known = F.col("l_surface").isNotNull()
         unknown_noun = script_class(F.col("token")).isin("kanji", "katakana", "latin")
         pos1 = F.when(is_dict, F.lit(None)).when(known, F.col("l_pos1")).when(unknown_noun, F.lit(NOUN))

@@ -88,19 +88,48 @@ def _window_offsets(lengths) -> Column:
 
 
 def sliding_counts(panes: DataFrame, ticks: TickRange, lengths=WINDOW_LENGTHS, keys=("profile",),
-                   value: str = "n", agg: str = "sum") -> DataFrame:
+                   value: str = "n") -> DataFrame:
     """Counts over ``[T - L, T)`` for every tick T and length L: keys, window_minutes, window_end, term, n.
 
     Only windows with a count are returned, and only ticks inside ``ticks``.
+
+    A pane starting at minute p counts in the windows ending at p+1 .. p+L,
+    so a term's window count changes only where a pane enters (p+1) or
+    leaves (p+L+1).  The panes become those change points, a running sum
+    per term gives the count of each constant segment, and each segment is
+    expanded into its window ends.  Every (term, window) row is produced
+    once, without aggregating an L-fold copy of the panes.  Panes are
+    partitioned by term once; merging change points, the running sum and the
+    expansion all reuse that partitioning.  A hot term adds two change
+    points per minute and length to its partition, never its raw rows.
     """
-    spread = panes.repartition(*keys, "term")
-    off = spread.select(*keys, "term", "pane_start", value, F.explode(_window_offsets(lengths)).alias("o"))
-    ends = off.select(*keys, "term", F.col("o.window_minutes").alias("window_minutes"),
-                      plus_minutes(F.col("pane_start"), F.col("o.k")).alias("window_end"), value)
-    ends = ends.where(ticks.contains(F.col("window_end")))
-    total = F.sum(value) if agg == "sum" else F.max(value)
-    return (ends.groupBy(*keys, "window_minutes", "window_end", "term")
-            .agg(total.cast("long").alias(value)))
+    from pyspark.sql import Window
+
+    part = (*keys, "term")
+    # by term alone: constant keys (one profile) would hide the partitioning from later steps
+    spread = panes.select(*part, "pane_start", value).repartition("term")
+    moves = []
+    for L in lengths:
+        moves.append(F.struct(F.lit(int(L)).alias("w"), F.lit(1).alias("k"), F.col(value).alias("d")))
+        moves.append(F.struct(F.lit(int(L)).alias("w"), F.lit(int(L) + 1).alias("k"), (-F.col(value)).alias("d")))
+    events = (spread.select(*part, "pane_start", F.explode(F.array(*moves)).alias("m"))
+              .select(*part, F.col("m.w").alias("window_minutes"),
+                      plus_minutes(F.col("pane_start"), F.col("m.k")).alias("t"), F.col("m.d").alias("d")))
+    seg_keys = (*part, "window_minutes")
+    points = events.groupBy(*seg_keys, "t").agg(F.sum("d").alias("d"))
+    w = Window.partitionBy(*seg_keys).orderBy("t")
+    segs = (points.withColumn("c", F.sum("d").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+            .withColumn("t_next", F.lead("t").over(w))
+            .where(F.col("c") > 0))
+    if not ticks.empty:
+        lo = F.greatest(F.col("t"), ticks.first())
+        hi = F.least(F.timestamp_micros(F.unix_micros("t_next") - MINUTE_US), ticks.last())
+        segs = segs.withColumn("lo", lo).withColumn("hi", hi).where(F.col("lo") <= F.col("hi"))
+    else:
+        segs = segs.where(F.lit(False)).withColumn("lo", F.col("t")).withColumn("hi", F.col("t"))
+    ends = F.sequence(F.col("lo"), F.col("hi"), F.expr("interval 1 minute"))
+    return segs.select(*keys, "window_minutes", F.explode(ends).alias("window_end"), "term",
+                       F.col("c").cast("long").alias(value))
 
 
 def window_membership(rows: DataFrame, ticks: TickRange, length: int, ts_col: str = "ts") -> DataFrame:

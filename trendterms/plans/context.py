@@ -60,9 +60,14 @@ class Context:
             return dictionary_scan(self.tables.dict_lines())
         return dictionary_for_file(self.tables.dict_lines(), file_name)
 
+    def general_pass(self, split_compounds: bool = True) -> tuple[str, int]:
+        return _memo(self._key + ("general", split_compounds),
+                     lambda: TokenizerModel.general_pass(self.tables.lexicon(), split_compounds))
+
     def tokenizer(self, file_name: str | None = "*", split_compounds: bool = True) -> TokenizerModel:
         return _memo(self._key + ("tokenizer", file_name, split_compounds),
-                     lambda: TokenizerModel.build(self.dictionary(file_name), self.tables.lexicon(), split_compounds))
+                     lambda: TokenizerModel.build(self.dictionary(file_name), self.tables.lexicon(), split_compounds,
+                                                  self.general_pass(split_compounds)))
 
     def ticks(self) -> TickRange:
         return _memo(self._key + ("ticks",), lambda: TickRange.of(self.stream()))

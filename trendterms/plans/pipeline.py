@@ -57,8 +57,12 @@ class TermRules:
     def clean(self, stream: DataFrame, keep=("post_id", "ts")) -> DataFrame:
         return gate_and_clean(keyword_filter(stream, self.keywords), self.text_rules, self.gate_pattern, keep=keep)
 
+    @property
+    def needs_general(self) -> bool:
+        return any(p != "dictionary" for p in self.profiles)
+
     def tokens(self, stream: DataFrame, keep=("post_id", "ts")) -> DataFrame:
-        return self.tokenizer.tokens(spread(self.clean(stream, keep)), keep=keep)
+        return self.tokenizer.tokens(spread(self.clean(stream, keep)), keep=keep, general=self.needs_general)
 
     def terms(self, stream: DataFrame, keep=("post_id", "ts")) -> DataFrame:
         return select_terms(self.tokens(stream, keep), self.profiles, self.min_length, keep=keep)
@@ -75,11 +79,11 @@ class TermRules:
             raise ValueError("stream_terms takes exactly one profile")
         text = F.col("text")
         ok = tx.passes_gate(text, self.text_rules, self.gate_pattern) & tx.matches_keywords(text, self.keywords)
-        toks = self.tokenizer.token_array(tx.clean(text, self.text_rules))
+        toks = self.tokenizer.token_array(tx.clean(text, self.text_rules), self.needs_general)
         empty = F.filter(toks, lambda x: F.lit(False))
         arr = F.when(F.coalesce(ok, F.lit(False)), toks).otherwise(empty)
         exploded = stream.select(*keep, F.explode_outer(arr).alias("t")).select(*keep, "t.source", "t.token")
-        looked = self.tokenizer.lookup(exploded)
+        looked = self.tokenizer.lookup(exploded, self.needs_general)
         term = F.when(F.coalesce(profile_test(self.profiles[0], self.min_length), F.lit(False)), F.col("token"))
         return looked.select(*keep, term.alias("term"))
 

@@ -282,3 +282,30 @@ def kafka_publish(spark: SparkSession, root: str) -> DataFrame:
     if servers:
         publish(messages, servers)
     return ordered_messages(messages)
+
+
+def event_time_trending(spark: SparkSession, root: str, delay_minutes: int = 10) -> DataFrame:
+    """Backfill of the event-time rankings: windows by posting time, late rows dropped.
+
+    The watermark rule of the live job (batches are arrival minutes) is
+    evaluated over the whole arrival history, so this returns what the
+    stream emits: windows with a counted term and an end at most
+    ``delay_minutes`` before the latest posting time.
+    """
+    from trendterms.operators.windows import MINUTE_US
+    from trendterms.streaming.watermark import on_time_rows
+
+    ctx = Context(spark, root)
+    settings = ctx.settings("default")
+    rules = ctx.config_rules(settings, ("dictionary",))
+    rows = ctx.posts().where(F.col("text").isNotNull())
+    on_time = on_time_rows(rows, delay_minutes).select("post_id", F.col("created_at").alias("ts"), "text")
+    terms = rules.terms(on_time)
+    row = terms.agg(F.unix_micros(F.date_trunc("minute", F.min("ts")))).first()
+    top = rows.agg(F.unix_micros(F.max("created_at"))).first()[0]
+    if row[0] is None or top is None:
+        return spark.createDataFrame([], "window_end timestamp, topic string, value string")
+    last = top - delay_minutes * MINUTE_US
+    ticks = TickRange(row[0] + MINUTE_US, last - last % MINUTE_US)
+    counts = window_counts(terms, ticks)
+    return rk.route(rk.payloads(rankings(counts, settings.k)))
