@@ -15,7 +15,7 @@ gives leftmost-longest tokenization.
 from __future__ import annotations
 
 _END = ""          # trie key marking that a surface ends at this node
-_FANOUT = 8        # children above this are split by code point range
+_FANOUT = 16       # children above this are split by code point range
 
 
 def _lit(ch: str) -> str:

@@ -194,6 +194,15 @@ class TokenizerModel:
         return F.concat(hits, F.transform(self.general_tokens(text),
                                           lambda x: F.struct(F.lit("general").alias("source"), x.alias("token"))))
 
+    def explode_tokens(self, df: DataFrame, text: Column, keep, general: bool = True, outer: bool = False) -> DataFrame:
+        """One row per token (keep columns, source, token), from one scan of ``text``.
+
+        ``outer=True`` keeps one null-token row for a text without tokens.
+        """
+        arr = self.token_array(text, general)
+        gen = F.explode_outer(arr) if outer else F.explode(arr)
+        return df.select(*keep, gen.alias("t")).select(*keep, "t.source", "t.token")
+
     def tokens(self, clean: DataFrame, text_col: str = "text_clean", keep=("post_id", "ts"),
                general: bool = True) -> DataFrame:
         """One row per token: keep columns, token, source, tag, pos1, pos2.
@@ -203,8 +212,7 @@ class TokenizerModel:
         lookups.  Dictionary hits with a true segmentation become one token
         per piece.
         """
-        toks = self.token_array(F.col(text_col), general)
-        exploded = clean.select(*keep, F.explode(toks).alias("t")).select(*keep, "t.source", "t.token")
+        exploded = self.explode_tokens(clean, F.col(text_col), keep, general)
         return self.lookup(exploded, general)
 
     def lookup(self, exploded: DataFrame, general: bool = True) -> DataFrame:

@@ -78,11 +78,10 @@ class TermRules:
         if len(self.profiles) != 1:
             raise ValueError("stream_terms takes exactly one profile")
         text = F.col("text")
-        ok = tx.passes_gate(text, self.text_rules, self.gate_pattern) & tx.matches_keywords(text, self.keywords)
-        toks = self.tokenizer.token_array(tx.clean(text, self.text_rules), self.needs_general)
-        empty = F.filter(toks, lambda x: F.lit(False))
-        arr = F.when(F.coalesce(ok, F.lit(False)), toks).otherwise(empty)
-        exploded = stream.select(*keep, F.explode_outer(arr).alias("t")).select(*keep, "t.source", "t.token")
+        ok = F.coalesce(tx.passes_gate(text, self.text_rules, self.gate_pattern)
+                        & tx.matches_keywords(text, self.keywords), F.lit(False))
+        cleaned = F.when(ok, tx.clean(text, self.text_rules))
+        exploded = self.tokenizer.explode_tokens(stream, cleaned, keep, self.needs_general, outer=True)
         looked = self.tokenizer.lookup(exploded, self.needs_general)
         term = F.when(F.coalesce(profile_test(self.profiles[0], self.min_length), F.lit(False)), F.col("token"))
         return looked.select(*keep, term.alias("term"))
