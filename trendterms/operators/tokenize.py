@@ -122,9 +122,20 @@ class TokenizerModel:
     dictionary: DataFrame          # dictionary_scan rows
     lexicon_pos: DataFrame         # lexicon_scan rows
     dict_pattern: str | None
-    general_pattern: str
+    general_source: object         # (pattern, n) or a callable computing it on first use
     n_dictionary: int
-    n_lexicon: int
+
+    @property
+    def general_pattern(self) -> str:
+        """The general-pass pattern, compiled from the lexicon on first use only."""
+        if callable(self.general_source):
+            self.general_source = self.general_source()
+        return self.general_source[0]
+
+    @property
+    def n_lexicon(self) -> int:
+        self.general_pattern
+        return self.general_source[1]
 
     @staticmethod
     def general_pass(lexicon: DataFrame, split_compounds: bool = True) -> tuple[str, int]:
@@ -140,16 +151,21 @@ class TokenizerModel:
 
     @classmethod
     def build(cls, dictionary: DataFrame, lexicon: DataFrame | None,
-              split_compounds: bool = True, general: tuple[str, int] | None = None) -> "TokenizerModel":
-        """Compile a tokenizer.  ``general`` reuses a pattern from :meth:`general_pass`."""
+              split_compounds: bool = True, general=None) -> "TokenizerModel":
+        """Compile a tokenizer.
+
+        ``general`` is a ``(pattern, n)`` pair from :meth:`general_pass` or a
+        callable returning one; by default the lexicon pattern is compiled
+        the first time a general pass is needed.
+        """
         spark = dictionary.sparkSession
         surfaces = [r[0] for r in _collect_bounded(dictionary.select("surface"), "dictionary")]
         dict_pattern = longest_match_pattern(surfaces)
         if lexicon is None:
             lexicon = spark.createDataFrame([], "surface string, cost int, pos1 string, pos2 string, pos3 string")
-        general_pattern, n_lexicon = general or cls.general_pass(lexicon, split_compounds)
+        source = general if general is not None else (lambda: cls.general_pass(lexicon, split_compounds))
         return cls(dictionary=dictionary, lexicon_pos=lexicon_scan(lexicon), dict_pattern=dict_pattern,
-                   general_pattern=general_pattern, n_dictionary=len(surfaces), n_lexicon=n_lexicon)
+                   general_source=source, n_dictionary=len(surfaces))
 
     # -- column expressions -------------------------------------------------
 

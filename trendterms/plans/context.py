@@ -67,7 +67,7 @@ class Context:
     def tokenizer(self, file_name: str | None = "*", split_compounds: bool = True) -> TokenizerModel:
         return _memo(self._key + ("tokenizer", file_name, split_compounds),
                      lambda: TokenizerModel.build(self.dictionary(file_name), self.tables.lexicon(), split_compounds,
-                                                  self.general_pass(split_compounds)))
+                                                  lambda: self.general_pass(split_compounds)))
 
     def ticks(self) -> TickRange:
         return _memo(self._key + ("ticks",), lambda: TickRange.of(self.stream()))

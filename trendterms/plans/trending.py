@@ -127,29 +127,44 @@ def trending_nouns_with_english(spark: SparkSession, root: str) -> DataFrame:
 def trending_by_config(spark: SparkSession, root: str) -> DataFrame:
     """The dictionary-profile messages of every settings file, computed in one job.
 
-    Each configuration contributes its own term array per post (its own
-    dictionary pattern and keyword filter) from a single scan of the posts;
-    the arrays are exploded once and counted, ranked and emitted keyed by
-    config_name, with each configuration's own K.
+    The posts are read, gated and cleaned once.  Each post carries one hit
+    array per configuration (its own dictionary pattern, empty where its
+    keyword phrases do not match); the arrays are exploded once and take
+    their tags from one broadcast table keyed by (config_name, surface),
+    the union of the configurations' dictionaries.  Counting, ranking with
+    each configuration's own K and emission are keyed by config_name.
     """
-    from trendterms.plans.pipeline import TermRules, spread
-    from trendterms.operators.terms import select_terms
+    from trendterms.functions import text as tx
+    from trendterms.operators.terms import long_enough
+    from trendterms.operators.tokenize import segment_pieces
+    from trendterms.plans.pipeline import spread
+    from trendterms.sources.dictionary import CUSTOM_NOUN
 
     ctx = Context(spark, root)
     configs = ctx.all_settings()
-    stream = spread(ctx.stream().select("post_id", "ts", "text"))
-    parts = []
-    for s in configs:
-        rules: TermRules = ctx.config_rules(s, ("dictionary",))
-        terms = select_terms(rules.tokenizer.tokens(rules.clean(stream)), ("dictionary",))
-        parts.append(terms.select(F.lit(s.name).alias("config_name"), "ts", "term"))
-    ticks = ctx.ticks()
     schema = "config_name string, window_end timestamp, topic string, value string"
-    if not parts:
+    if not configs:
         return spark.createDataFrame([], schema)
-    terms = parts[0]
-    for p in parts[1:]:
-        terms = terms.unionByName(p)
+    ticks = ctx.ticks()
+    text = F.col("text")
+    posts = spread(ctx.stream().select("post_id", "ts", "text").where(tx.passes_gate(text, "intended")))
+    clean = tx.clean(text, "intended")
+    per_config = F.array(*[
+        F.struct(F.lit(s.name).alias("config_name"),
+                 F.when(tx.matches_keywords(text, s.keywords), ctx.tokenizer(s.dictionary_file).dictionary_hits(clean))
+                 .alias("hits"))
+        for s in configs])
+    hits = (posts.select("ts", F.explode(per_config).alias("c"))
+            .select("ts", "c.config_name", F.explode("c.hits").alias("surface")))
+    dicts = None
+    for s in configs:
+        d = ctx.tokenizer(s.dictionary_file).dictionary.select(
+            F.lit(s.name).alias("config_name"), "surface", "tag", "segmentation")
+        dicts = d if dicts is None else dicts.unionByName(d)
+    tagged = hits.join(F.broadcast(dicts), ["config_name", "surface"], "left")
+    tokens = tagged.select("config_name", "ts", "tag",
+                           F.explode(segment_pieces(F.col("surface"), F.col("segmentation"))).alias("term"))
+    terms = tokens.where((F.col("tag") == CUSTOM_NOUN) & long_enough(F.col("term")))
     counts = sliding_counts(pane_counts(terms, ("config_name",)), ticks, WINDOW_LENGTHS, ("config_name",))
     ks = spark.createDataFrame([(s.name, s.k) for s in configs], "config_name string, k int")
     ranked = rk.rank_terms(counts, ("config_name", "window_minutes", "window_end")) \
