@@ -55,14 +55,15 @@ class TermRules:
     min_length: int = 2
 
     def clean(self, stream: DataFrame, keep=("post_id", "ts")) -> DataFrame:
-        return gate_and_clean(keyword_filter(stream, self.keywords), self.text_rules, self.gate_pattern, keep=keep)
+        posts = spread(stream.select(*dict.fromkeys((*keep, "text"))))
+        return gate_and_clean(keyword_filter(posts, self.keywords), self.text_rules, self.gate_pattern, keep=keep)
 
     @property
     def needs_general(self) -> bool:
         return any(p != "dictionary" for p in self.profiles)
 
     def tokens(self, stream: DataFrame, keep=("post_id", "ts")) -> DataFrame:
-        return self.tokenizer.tokens(spread(self.clean(stream, keep)), keep=keep, general=self.needs_general)
+        return self.tokenizer.tokens(self.clean(stream, keep), keep=keep, general=self.needs_general)
 
     def terms(self, stream: DataFrame, keep=("post_id", "ts")) -> DataFrame:
         return select_terms(self.tokens(stream, keep), self.profiles, self.min_length, keep=keep)

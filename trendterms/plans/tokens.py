@@ -20,7 +20,7 @@ TOKEN_COLUMNS = ["post_id", "ts", "token", "source", "tag", "pos1", "pos2"]
 
 
 def _clean(ctx: Context) -> DataFrame:
-    return spread(gate_and_clean(ctx.stream(), "intended"))
+    return gate_and_clean(spread(ctx.stream().select("post_id", "ts", "text")), "intended")
 
 
 def _hits_with_pos(ctx: Context) -> DataFrame:
