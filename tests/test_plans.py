@@ -26,7 +26,7 @@ def test_scan_reads_only_needed_columns(spark, sf001):
 def test_sliding_counts_shuffles(spark, sf001):
     """Terms are shuffled once for panes and panes once by term; nothing else moves.
 
-    The small reference tables (dictionary, lexicon) are reduced per surface
+    The small lookup tables (dictionary, lexicon) are reduced per surface
     before they are broadcast; those shuffles are not on the post path.
     """
     text = plan_text(trending.sliding_counts_60m(spark, sf001))

@@ -14,10 +14,10 @@ The tokenizer is a Spark job, not a per-row library call:
    maximal run of one script class.
 4. Lookup.  Dictionary tokens take their entry's tag and general tokens the
    lexicon's part of speech, through broadcast joins with the two small
-   reference tables, whose sizes are checked when their patterns are built.
+   lookup tables, whose sizes are checked when their patterns are built.
 
 The dictionary and lexicon surfaces are collected once on the driver to
-build the two patterns; both tables are reference data of bounded size.
+build the two patterns; both tables are lookup data of bounded size.
 Posts never leave the executors.
 """
 
@@ -51,8 +51,8 @@ NOUN = "名詞"            # part of speech: noun
 COMMON = "一般"          # noun subclass: common
 PROPER = "固有名詞"      # noun subclass: proper
 
-#: Largest reference table (rows) that is broadcast and compiled into a pattern.
-MAX_REFERENCE_ROWS = 2_000_000
+#: Largest lookup table (rows) that is broadcast and compiled into a pattern.
+MAX_LOOKUP_ROWS = 2_000_000
 
 
 def _in_ranges(cp: Column, ranges) -> Column:
@@ -74,9 +74,9 @@ def script_class(col: Column) -> Column:
 
 
 def _collect_bounded(df: DataFrame, what: str) -> list:
-    rows = df.limit(MAX_REFERENCE_ROWS + 1).collect()
-    if len(rows) > MAX_REFERENCE_ROWS:
-        raise ValueError(f"{what} has more than {MAX_REFERENCE_ROWS} rows; too large to compile")
+    rows = df.limit(MAX_LOOKUP_ROWS + 1).collect()
+    if len(rows) > MAX_LOOKUP_ROWS:
+        raise ValueError(f"{what} has more than {MAX_LOOKUP_ROWS} rows; too large to compile")
     return rows
 
 
@@ -188,7 +188,7 @@ class TokenizerModel:
     def _dict_lookup(self) -> DataFrame:
         d = self.dictionary.select(F.col("surface").alias("d_surface"), F.col("tag").alias("d_tag"),
                                    F.col("segmentation").alias("d_seg"))
-        return F.broadcast(d) if self.n_dictionary <= MAX_REFERENCE_ROWS else d
+        return F.broadcast(d) if self.n_dictionary <= MAX_LOOKUP_ROWS else d
 
     def _lex_lookup(self) -> DataFrame:
         lx = self.lexicon_pos.select(F.col("surface").alias("l_surface"), F.col("pos1").alias("l_pos1"),
