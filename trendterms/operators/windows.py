@@ -87,21 +87,18 @@ def _window_offsets(lengths) -> Column:
     return F.flatten(F.array(*parts)) if len(parts) > 1 else parts[0]
 
 
-def sliding_counts(panes: DataFrame, ticks: TickRange, lengths=WINDOW_LENGTHS, keys=("profile",),
-                   value: str = "n") -> DataFrame:
-    """Counts over ``[T - L, T)`` for every tick T and length L: keys, window_minutes, window_end, term, n.
-
-    Only windows with a count are returned, and only ticks inside ``ticks``.
+def window_segments(panes: DataFrame, ticks: TickRange, lengths=WINDOW_LENGTHS, keys=("profile",),
+                    value: str = "n") -> DataFrame:
+    """Constant stretches of each term's window count: keys, window_minutes, term, lo, hi, c.
 
     A pane starting at minute p counts in the windows ending at p+1 .. p+L,
     so a term's window count changes only where a pane enters (p+1) or
-    leaves (p+L+1).  The panes become those change points, a running sum
-    per term gives the count of each constant segment, and each segment is
-    expanded into its window ends.  Every (term, window) row is produced
-    once, without aggregating an L-fold copy of the panes.  Panes are
-    partitioned by term once; merging change points, the running sum and the
-    expansion all reuse that partitioning.  A hot term adds two change
-    points per minute and length to its partition, never its raw rows.
+    leaves (p+L+1).  The panes become those change points and a running sum
+    per term gives the count ``c`` of every window end in ``[lo, hi]``
+    (clipped to ``ticks``; only stretches with c > 0).  Panes are
+    partitioned by term once; merging change points and the running sum
+    reuse that partitioning.  A hot term adds two change points per minute
+    and length to its partition, never its raw rows.
     """
     from pyspark.sql import Window
 
@@ -121,15 +118,79 @@ def sliding_counts(panes: DataFrame, ticks: TickRange, lengths=WINDOW_LENGTHS, k
     segs = (points.withColumn("c", F.sum("d").over(w.rowsBetween(Window.unboundedPreceding, 0)))
             .withColumn("t_next", F.lead("t").over(w))
             .where(F.col("c") > 0))
-    if not ticks.empty:
-        lo = F.greatest(F.col("t"), ticks.first())
-        hi = F.least(F.timestamp_micros(F.unix_micros("t_next") - MINUTE_US), ticks.last())
-        segs = segs.withColumn("lo", lo).withColumn("hi", hi).where(F.col("lo") <= F.col("hi"))
-    else:
-        segs = segs.where(F.lit(False)).withColumn("lo", F.col("t")).withColumn("hi", F.col("t"))
+    if ticks.empty:
+        return segs.where(F.lit(False)).select(*keys, "window_minutes", "term", F.col("t").alias("lo"),
+                                               F.col("t").alias("hi"), F.col("c").cast("long").alias("c"))
+    lo = F.greatest(F.col("t"), ticks.first())
+    hi = F.least(F.timestamp_micros(F.unix_micros("t_next") - MINUTE_US), ticks.last())
+    return (segs.select(*keys, "window_minutes", "term", lo.alias("lo"), hi.alias("hi"), F.col("c").cast("long").alias("c"))
+            .where(F.col("lo") <= F.col("hi")))
+
+
+def expand_segments(segs: DataFrame, keys=("profile",), value: str = "n") -> DataFrame:
+    """One row per window end of each stretch: keys, window_minutes, window_end, term, n."""
     ends = F.sequence(F.col("lo"), F.col("hi"), F.expr("interval 1 minute"))
     return segs.select(*keys, "window_minutes", F.explode(ends).alias("window_end"), "term",
-                       F.col("c").cast("long").alias(value))
+                       F.col("c").alias(value))
+
+
+def sliding_counts(panes: DataFrame, ticks: TickRange, lengths=WINDOW_LENGTHS, keys=("profile",),
+                   value: str = "n") -> DataFrame:
+    """Counts over ``[T - L, T)`` for every tick T and length L: keys, window_minutes, window_end, term, n.
+
+    Only windows with a count are returned, and only ticks inside ``ticks``.
+    Every (term, window) row is produced once from the constant stretches of
+    :func:`window_segments`, without aggregating an L-fold copy of the panes.
+    """
+    return expand_segments(window_segments(panes, ticks, lengths, keys, value), keys, value)
+
+
+#: Largest number of unsaturated window runs that is broadcast to clip count-1 stretches.
+MAX_RUNS_BROADCAST = 1_000_000
+
+
+def top_k_candidates(panes: DataFrame, ticks: TickRange, k: int, lengths=WINDOW_LENGTHS,
+                     keys=("profile",)) -> DataFrame:
+    """Window counts that can reach a top-``k`` ranking; the others are never expanded.
+
+    Where a window already has ``k`` terms counted at least twice, no term
+    counted once can rank in its top ``k`` (counts rank first).  Stretches
+    with a count of at least 2 are expanded in full; count-1 stretches are
+    expanded only over runs of consecutive unsaturated ticks.  The runs are
+    bounded by the tick range; their number is checked before they are
+    broadcast, and beyond the limit the count-1 rows are expanded and
+    filtered by an anti-join instead.  The ranking of the result equals the
+    ranking of all counts down to rank ``k``.
+    """
+    from pyspark.sql import Window
+
+    # the stretches feed three branches; a reliable checkpoint in the shared
+    # folder computes them (and everything upstream) once
+    segs = window_segments(panes, ticks, lengths, keys).checkpoint(eager=True)
+    heavy = expand_segments(segs.where(F.col("c") >= 2), keys)
+    light = segs.where(F.col("c") < 2)
+    wkeys = [*keys, "window_minutes"]
+    saturated = (heavy.groupBy(*wkeys, "window_end").agg(F.count(F.lit(1)).alias("m"))
+                 .where(F.col("m") >= k).select(*wkeys, "window_end"))
+    combos = segs.select(*wkeys).distinct()
+    grid = combos.select(*wkeys, F.explode(F.sequence(ticks.first(), ticks.last(), F.expr("interval 1 minute")))
+                         .alias("window_end"))
+    open_ticks = grid.join(saturated, [*wkeys, "window_end"], "left_anti")
+    idx = (F.unix_micros("window_end") / MINUTE_US).cast("long")
+    run = Window.partitionBy(*wkeys).orderBy("window_end")
+    runs = (open_ticks.withColumn("g", idx - F.row_number().over(run))
+            .groupBy(*wkeys, "g").agg(F.min("window_end").alias("a"), F.max("window_end").alias("b"))
+            .drop("g"))
+    n_runs = runs.count()
+    if n_runs <= MAX_RUNS_BROADCAST:
+        clipped = (light.join(F.broadcast(runs), wkeys)
+                   .where((F.col("lo") <= F.col("b")) & (F.col("hi") >= F.col("a")))
+                   .select(*keys, "window_minutes", "term", F.greatest("lo", "a").alias("lo"),
+                           F.least("hi", "b").alias("hi"), "c"))
+        light_rows = expand_segments(clipped, keys)
+    else:
+        light_rows = expand_segments(light, keys).join(saturated, [*wkeys, "window_end"], "left_anti")
+    return heavy.unionByName(light_rows)
 
 
 def window_membership(rows: DataFrame, ticks: TickRange, length: int, ts_col: str = "ts") -> DataFrame:
