@@ -145,3 +145,13 @@ def test_pruned_trending_equals_plain(spark, sf001):
     plain = spark_rows(trending_messages(ctx.stream(), rules, ctx.ticks(), s.k, "nouns"))
     pruned = spark_rows(trending_messages(ctx.stream(), rules, ctx.ticks(), s.k, "nouns", prune=True))
     assert pruned == plain
+
+
+def test_distinct_terms_equals_expanded_count(spark, odd):
+    ctx = Context(spark, odd)
+    counts = sliding_counts(pane_counts(ctx.terms()), ctx.ticks())
+    per_window = collections.Counter((r[0], r[1], r[2]) for r in counts.select(
+        "profile", "window_minutes", "window_end").collect())
+    got = {(r[0], r[1], r[2]): r[3] for r in trending.distinct_terms(spark, odd).collect()}
+    assert len(got) == 3 * 2 * ctx.ticks().count
+    assert {k: v for k, v in got.items() if v} == dict(per_window)

@@ -199,3 +199,28 @@ def window_membership(rows: DataFrame, ticks: TickRange, length: int, ts_col: st
     out = rows.withColumn("window_end", F.explode(F.transform(
         F.sequence(F.lit(1), F.lit(int(length))), lambda k: plus_minutes(pane, k))))
     return out.where(ticks.contains(F.col("window_end")))
+
+
+def distinct_from_segments(segs: DataFrame, ticks: TickRange, keys=("profile",)) -> DataFrame:
+    """Distinct terms per window (keys, window_minutes, window_end, n_terms), ticks with terms only.
+
+    Each stretch adds one term from ``lo`` through ``hi``: +1 at ``lo`` and
+    -1 a minute after ``hi``.  Summing these per minute aggregates partially
+    before the shuffle, leaving at most one row per tick and length; a running
+    sum over those rows gives the count at every change, which holds until
+    the next change.  No window row of any term is expanded.
+    """
+    from pyspark.sql import Window
+
+    wkeys = [*keys, "window_minutes"]
+    moves = F.array(F.struct(F.col("lo").alias("t"), F.lit(1).alias("d")),
+                    F.struct(plus_minutes(F.col("hi"), F.lit(1)).alias("t"), F.lit(-1).alias("d")))
+    deltas = (segs.select(*wkeys, F.explode(moves).alias("m"))
+              .groupBy(*wkeys, F.col("m.t").alias("t")).agg(F.sum("m.d").alias("d")))
+    w = Window.partitionBy(*wkeys).orderBy("t")
+    steps = (deltas.withColumn("n", F.sum("d").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+             .withColumn("t_next", F.lead("t").over(w))
+             .where((F.col("n") > 0) & F.col("t_next").isNotNull()))
+    ends = F.sequence(F.col("t"), F.timestamp_micros(F.unix_micros("t_next") - MINUTE_US), F.expr("interval 1 minute"))
+    out = steps.select(*wkeys, F.explode(ends).alias("window_end"), F.col("n").cast("long").alias("n_terms"))
+    return out.where(ticks.contains(F.col("window_end")))

@@ -42,9 +42,16 @@ def sliding_counts_5m(spark: SparkSession, root: str) -> DataFrame:
 
 
 def distinct_terms(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct terms per window, 0 for ticks whose window is empty."""
+    """Distinct terms per window, 0 for ticks whose window is empty.
+
+    Counted from the constant stretches of each term's window count, so no
+    per-term window row is expanded.
+    """
+    from trendterms.operators.windows import distinct_from_segments, window_segments
     ctx = Context(spark, root)
-    totals = rk.distinct_terms(_counts(ctx))
+    ticks = ctx.ticks()
+    segs = window_segments(pane_counts(ctx.terms()), ticks, WINDOW_LENGTHS)
+    totals = distinct_from_segments(segs, ticks)
     grid = rk.tick_grid(ctx.ticks(), spark, COMBOS)
     return (grid.join(totals, ["profile", "window_minutes", "window_end"], "left")
             .select("profile", "window_minutes", "window_end",
