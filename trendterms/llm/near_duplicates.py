@@ -24,6 +24,8 @@ from trendterms.llm.words import CODE_BITS, by_text, mix, read_words, shingles,
 
 SHINGLE_WORDS = 5
 BANDS, ROWS = 12, 4
+#: Components beyond the bands; each pair of them splits a band once more.
+SPLITS = 8
 
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
@@ -76,31 +78,35 @@ def bag_signatures(text: np.ndarray, code: np.ndarray, weight: np.ndarray, texts
 
 
 def signature_table(docs: DataFrame) -> DataFrame:
-    """``id, content, bands`` of each row of ``id, text``: a code of the whole multiset and one of each band."""
+    """``id, content, worded, bands, splits`` of each row of ``id, text``.
+
+    ``content`` is a code of the whole multiset, ``bands`` one of each band, and
+    ``splits`` holds codes of pairs of further components.
+    """
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             n = batch.num_rows
             text, code, weight = bags(batch.column("text"))
-            best = bag_signatures(text, code, weight, n, BANDS * ROWS).view(np.uint64).reshape(n, BANDS, ROWS)
+            best = bag_signatures(text, code, weight, n, BANDS * ROWS + SPLITS).view(np.uint64)
             content = np.zeros(n, np.uint64)
             np.add.at(content, text, mix(mix(code + _GOLDEN) + weight.astype(np.uint64)))
-            band = np.zeros((n, BANDS), np.uint64) + np.arange(BANDS, dtype=np.uint64)
-            for row in range(ROWS):
-                band = mix(band * _GOLDEN + best[:, :, row])
-            offsets = pa.array(np.arange(0, n * BANDS + 1, BANDS, dtype=np.int32))
+            lists = []
+            for part in (best[:, :BANDS * ROWS].reshape(n, BANDS, ROWS), best[:, BANDS * ROWS:].reshape(n, SPLITS // 2, 2)):
+                band = np.zeros(part.shape[:2], np.uint64) + np.arange(part.shape[1], dtype=np.uint64)
+                for row in range(part.shape[2]):
+                    band = mix(band * _GOLDEN + part[:, :, row])
+                ends = np.arange(0, band.size + 1, part.shape[1], dtype=np.int32)
+                lists.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(band.reshape(-1).view(np.int64))))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(content.view(np.int64)), pa.array(np.bincount(text, minlength=n) > 0),
-                 pa.ListArray.from_arrays(offsets, pa.array(band.reshape(-1).view(np.int64)))],
-                ["id", "content", "worded", "bands"])
+                [batch.column("id"), pa.array(content.view(np.int64)), pa.array(np.bincount(text, minlength=n) > 0), *lists],
+                ["id", "content", "worded", "bands", "splits"])
 
-    return docs.mapInArrow(sign, "id long, content long, worded boolean, bands array<long>")
+    return docs.mapInArrow(sign, "id long, content long, worded boolean, bands array<long>, splits array<long>")
 
 
-def _bag_table(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """``leader, id, bag`` for each pair and for each leader with itself."""
-    wanted = (pairs.select("id", "leader").union(pairs.select("leader", "leader")).distinct()
-              .groupBy("id").agg(F.collect_list("leader").alias("leaders")).withColumnRenamed("id", "member"))
+def _bag_table(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``id, bag``: the codes of all shingles of the wanted documents, each as often as it occurs."""
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -109,20 +115,17 @@ def _bag_table(docs: DataFrame, pairs: DataFrame) -> DataFrame:
             copies = np.repeat(code, weight)
             nth = np.arange(len(copies)) - np.repeat(np.cumsum(weight) - weight, weight)
             codes = (mix(copies + nth.astype(np.uint64) * _GOLDEN) >> np.uint64(32)).astype(np.uint32)
-            ends = np.cumsum(np.bincount(text, weight, batch.num_rows).astype(np.int64))
-            cuts = np.append(0, ends)
+            cuts = np.append(0, np.cumsum(np.bincount(text, weight, batch.num_rows).astype(np.int64)))
             bag = pa.array([codes[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("leaders"), bag], ["id", "leaders", "bag"])
+            yield pa.RecordBatch.from_arrays([batch.column("id"), bag], ["id", "bag"])
 
-    found = docs.join(wanted, docs["id"] == wanted["member"]).select("id", "text", "leaders")
-    return (found.mapInArrow(fill, "id long, leaders array<long>, bag binary")
-            .select(F.explode("leaders").alias("leader"), "id", "bag"))
+    found = docs.join(wanted.select(F.col("id").alias("member")), F.col("id") == F.col("member")).select("id", "text")
+    return found.mapInArrow(fill, "id long, bag binary")
 
 
-def _overlaps(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+def _overlaps(pairs: DataFrame, bagged: DataFrame) -> DataFrame:
     """``id, leader, similarity`` of each pair: the exact weighted Jaccard similarity."""
-    bagged = kept(_bag_table(docs, pairs))
-    leaders = bagged.where("id = leader").select(F.col("leader").alias("whose"), F.col("bag").alias("leader_bag"))
+    leaders = bagged.select(F.col("id").alias("whose"), F.col("bag").alias("leader_bag"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -134,35 +137,49 @@ def _overlaps(docs: DataFrame, pairs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("leader"), pa.array(score, pa.float64())],
                                              ["id", "leader", "similarity"])
 
-    return (bagged.where("id <> leader").join(leaders, F.col("leader") == F.col("whose"))
+    return (pairs.join(bagged, "id").join(leaders, F.col("leader") == F.col("whose"))
             .select("id", "leader", "bag", "leader_bag")
             .mapInArrow(compare, "id long, leader long, similarity double"))
 
 
+def _with_leaders(rows: DataFrame) -> DataFrame:
+    """``id, band, leader`` of the rows that share a band with others.
+
+    The leader of a band is the document that has most company in all its
+    bands: among copies with small changes that is the text they come from.
+    """
+    shared = rows.groupBy("band").agg(F.count("*").alias("company")).where("company > 1")
+    members = kept(rows.join(shared, "band"))
+    central = members.groupBy("id").agg(F.sum("company").alias("company"))
+    ranked = members.select("id", "band").join(central, "id")
+    leaders = ranked.groupBy("band").agg(F.max(F.struct("company", -F.col("id"))).alias("first"))
+    return kept(members.select("id", "band").join(leaders, "band").select("id", "band", (-F.col("first.col2")).alias("leader")))
+
+
 def near_duplicate_links(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """``id, leader`` for documents of ``id, text`` whose similarity to a smaller id is at least ``threshold``.
+    """``id, leader`` for documents of ``id, text`` that are similar, at least one link for each.
 
-    Within a band each document is compared with the smallest id; those that
-    are not similar to it go on among themselves, so a group of n copies costs
-    n comparisons and every document finds a similar one.
+    Within a band each document is compared with one leader, so a group of n
+    copies costs n comparisons.  Those that are not similar to it go on in
+    narrower bands, which need two more equal components, with new leaders.
     """
     signed = kept(signature_table(docs).where("id is not null and worded"))
     same = signed.groupBy("content").agg(F.min("id").alias("original"))
-    copies = signed.join(same, "content").where("id <> original").select("id", F.col("original").alias("leader"))
+    links = signed.join(same, "content").where("id <> original").select("id", F.col("original").alias("leader"))
     firsts = signed.join(same.select(F.col("original").alias("id")), "id", "left_semi")
-    waiting = firsts.select("id", F.explode("bands").alias("band")).distinct()
-    links = copies
-    while True:
-        groups = (waiting.groupBy("band").agg(F.min("id").alias("leader"), F.max("id").alias("other"))
-                  .where("leader <> other").select("band", "leader"))
-        members = kept(waiting.join(groups, "band").where("id <> leader"))
-        pairs = members.select("id", "leader").distinct()
-        if not pairs.limit(1).count():
-            return links
-        scored = kept(_overlaps(docs, pairs))
+    members = _with_leaders(firsts.select("id", F.explode("bands").alias("band")).distinct())
+    bagged = kept(_bag_table(docs, members.select("id").distinct()))
+    for split in range(SPLITS // 2 + 1):
+        pairs = members.where("id <> leader").select("id", "leader").distinct()
+        scored = kept(_overlaps(pairs, bagged))
         links = links.union(scored.where(F.col("similarity") >= threshold).select("id", "leader"))
         unlike = scored.where(F.col("similarity") < threshold).select("id", "leader")
-        waiting = members.join(unlike, ["id", "leader"]).select("id", "band")
+        if split == SPLITS // 2 or not unlike.limit(1).count():
+            break
+        waiting = (members.join(unlike, ["id", "leader"]).select("id", "band")
+                   .join(signed.select("id", F.col("splits")[split].alias("part")), "id"))
+        members = _with_leaders(waiting.select("id", F.xxhash64("band", "part").alias("band")).distinct())
+    return links
 
 
 def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
