@@ -105,7 +105,8 @@ def find_licenses(docs: DataFrame, notices: list[tuple[str, str]] | None = None,
     templates = known.select("license", "notice", "notice_shingles", "span",
                              F.explode(_bands(F.col("notice_shingles"))).alias("band"))
     share = F.size(F.array_intersect("shingles", "notice_shingles")) / F.size("notice_shingles")
-    return (proposed.join(templates, ["span", "band"]).withColumn("containment", share)
+    # the notices are a list that the caller holds in memory, so their bands are small
+    return (proposed.join(F.broadcast(templates), ["span", "band"]).withColumn("containment", share)
             .where(F.col("containment") >= containment)
             .groupBy(F.col("id").alias("doc_id"), "license", "notice").agg(F.max("containment").alias("containment")))
 

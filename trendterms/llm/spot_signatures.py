@@ -22,7 +22,8 @@ KEPT = 128
 #: Sets whose numbers of spots differ by more than this factor are in different partitions and not compared.
 LENGTH_RATIO = 8.0
 
-_MARK = "\u0001"
+#: ASCII characters other than letters and digits.
+_BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
 def spots(text: Column) -> Column:
@@ -31,12 +32,12 @@ def spots(text: Column) -> Column:
     Words that a hash picks, one in eight, start a spot as well, for texts that
     have hardly any common words.  A null text is empty and has no spots.
     """
-    anchor = r"(?:(?<![\p{L}\p{N}])(?:" + "|".join(COMMON_WORDS) + r")(?![\p{L}\p{N}])[^\p{L}\p{N}]*)+"
-    marked = F.regexp_replace(F.translate(F.lower(F.coalesce(text, F.lit(""))), _MARK, " "), anchor, " " + _MARK)
-    content = F.filter(F.split(marked, r"[^\p{L}\p{N}\u0001]+"), lambda w: F.length(w) > 0)
-    # the last bit of a word's code tells whether a common word stands before it
-    codes = F.transform(content, lambda w: F.xxhash64(F.translate(w, _MARK, "")).bitwiseAND(F.lit(-2)).bitwiseOR(
-        w.startswith(_MARK).cast("long")))
+    words = F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), _BETWEEN_WORDS), lambda w: w != "")
+    # the last bit of a word's code tells whether it is a common one, then whether one stands before it
+    codes = F.transform(words, lambda w: F.xxhash64(w).bitwiseAND(F.lit(-2)).bitwiseOR(w.isin(COMMON_WORDS).cast("long")))
+    pairs = F.arrays_zip(codes.alias("own"), F.concat(F.array(F.lit(1).cast("long")), codes).alias("before"))
+    content = F.filter(pairs, lambda pair: F.coalesce(pair["own"], F.lit(1)).bitwiseAND(F.lit(1)) == 0)
+    codes = F.transform(content, lambda pair: pair["own"].bitwiseOR(pair["before"].bitwiseAND(F.lit(1))))
     chains = F.transform(F.filter(F.arrays_zip(codes.alias("own"), F.slice(codes, 2, 2**30).alias("next")), _starts_spot),
                          lambda pair: F.shiftrightunsigned(F.xxhash64(pair["own"].bitwiseAND(F.lit(-2)),
                                                                       pair["next"].bitwiseAND(F.lit(-2))), 32))

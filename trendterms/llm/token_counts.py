@@ -16,7 +16,7 @@ import regex
 from pyspark.sql import DataFrame
 
 from trendterms.llm.frames import id_and_text, read_table
-from trendterms.llm.pretokens import pieces, tokenizer_file
+from trendterms.llm.pretokens import pieces, spelled, tokenizer_file
 from trendterms.llm.words import slices
 
 #: How byte-level vocabularies split text before merging.
@@ -95,6 +95,7 @@ class TokenCounter:
     def _learn(self, new: list[str]) -> None:
         pretokens, special, size = [], [], []
         for piece in new:
+            piece = spelled(piece)
             parts = self.table.special.split(piece) if self.table.special else [piece]
             own = [p for part in parts for p in SPLIT.findall(part)]
             pretokens += own

@@ -24,10 +24,10 @@ BUCKETS = 1 << 17
 DIMENSIONS = 8
 STRETCH_WORDS = 8
 #: Labelled documents that the model is fitted on, half of them toxic if there are so many.
-SAMPLE_ROWS = 4_000
+SAMPLE_ROWS = 3_000
 EPOCHS = 60
-#: Subwords that occur in fewer texts of the sample, summed over their words, are not trained.
-LEAST_TEXTS = 60
+#: Subwords that occur in a smaller share of the sample's texts, summed over their words, are not trained.
+LEAST_SHARE = 0.02
 STEP = 0.05
 
 
@@ -42,7 +42,7 @@ def subwords(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.n
     last = np.repeat(begin + size, size)
     at = np.arange(len(letter))
     gram, keys, owners = np.zeros(len(letter), np.uint64), [], []
-    owner = np.repeat(np.arange(len(size)), size)
+    owner = np.repeat(np.arange(len(size), dtype=np.int32), size)
     for n in range(1, 11):
         gram = gram * np.uint64(257) + letter[np.minimum(at + n - 1, len(letter) - 1)]
         if n >= 3:
@@ -51,7 +51,7 @@ def subwords(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.n
             owners.append(owner[fits])
     owners = np.concatenate(owners)
     order = np.argsort(owners, kind="stable")
-    key = (np.concatenate(keys)[order] % np.uint64(BUCKETS)).astype(np.int64)
+    key = (np.concatenate(keys)[order] % np.uint64(BUCKETS)).astype(np.int32)
     return key, np.searchsorted(owners[order], np.arange(len(size)))
 
 
@@ -87,7 +87,7 @@ def _stretches(first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def fit(texts: pa.Array, toxic: np.ndarray, weight: np.ndarray | None = None, seed: int = 7) -> SubwordClassifier:
     """Train embeddings and softmax on labelled texts, each with a weight, by gradient descent."""
-    weight = np.ones(len(texts)) if weight is None else weight / weight.mean()
+    weight = np.ones(len(texts)) if weight is None or not len(texts) else weight / weight.mean()
     words = read_words(texts)
     if not len(words.code) or not len(toxic) or toxic.min() == toxic.max():
         share = np.clip(np.average(toxic, weights=weight) if len(toxic) else 0.0, 1e-3, 1 - 1e-3)
@@ -97,9 +97,9 @@ def fit(texts: pa.Array, toxic: np.ndarray, weight: np.ndarray | None = None, se
     holders = np.bincount(pairs // len(texts), minlength=len(index))
     key, begin = subwords(words.data, words.start[index], words.end[index])
     size = np.diff(np.append(begin, len(key)))
-    owner = np.repeat(np.arange(len(index)), size)
+    owner = np.repeat(np.arange(len(index), dtype=np.int32), size)
     # a subword of a few texts teaches nothing that holds elsewhere
-    common = np.bincount(key, holders[owner], BUCKETS)[key] >= LEAST_TEXTS
+    common = np.bincount(key, holders[owner], BUCKETS)[key] >= LEAST_SHARE * len(texts)
     key, owner = key[common], owner[common]
     stretch, text = _stretches(words.first)
     place = np.repeat(np.arange(len(stretch)), np.diff(np.append(stretch, len(which))))
