@@ -115,3 +115,24 @@ def test_feed_ingest_with_restart(spark, sf001, tmp_path):
         "post_id", "ts", "created_at", "user_id", "lang", "text", "retweet_of", "hashtags"))
     want = spark_rows(ingest.feed_decode(spark, sf001))
     assert got == want, diff(got, want)
+
+
+def test_messages_before_any_term_was_counted(spark, sf001, tmp_path):
+    """Posts without terms still give one empty message per topic and minute."""
+    ctx = Context(spark, sf001)
+    emitter = jobs.trending_emitter(ctx.config_rules(ctx.settings("default"), ("dictionary",)), str(tmp_path), 10, "dictionary")
+    posts = spark.sql("select 1L post_id, timestamp'2026-04-17 00:00:30' + make_interval(0,0,0,0,0,id*3) ts, 'あ' text, "
+                      "timestamp'2026-04-17 00:00:00' created_at, 1L user_id, 'ja' lang from range(3)")
+    emitter(posts, 0)
+    messages = emitter.read_messages(spark)
+    assert messages.count() > 0 and messages.where("value <> ''").count() == 0
+    assert messages.groupBy("window_end").count().where("count <> 2").count() == 0
+
+
+def test_later_jobs_see_posts_that_arrived_meanwhile(spark, sf001, tmp_path):
+    posts = Context(spark, sf001).posts()
+    folder = str(tmp_path)
+    posts.where("received_at < '2026-04-18'").write.parquet(folder + "/posts.parquet")
+    before = Context(spark, folder).ticks()
+    posts.where("received_at >= '2026-04-18'").write.mode("append").parquet(folder + "/posts.parquet")
+    assert Context(spark, folder).ticks().last_us > before.last_us

@@ -77,16 +77,6 @@ def pane_counts(terms: DataFrame, keys=("profile",), ts_col: str = "ts") -> Data
             .agg(F.count(F.lit(1)).alias("n")))
 
 
-def _window_offsets(lengths) -> Column:
-    """Array of (window_minutes, k) for k in 1..length, for every length."""
-    def offsets(length: int) -> Column:
-        return F.transform(F.sequence(F.lit(1), F.lit(length)),
-                           lambda k: F.struct(F.lit(length).alias("window_minutes"), k.alias("k")))
-
-    parts = [offsets(int(L)) for L in lengths]
-    return F.flatten(F.array(*parts)) if len(parts) > 1 else parts[0]
-
-
 def window_segments(panes: DataFrame, ticks: TickRange, lengths=WINDOW_LENGTHS, keys=("profile",),
                     value: str = "n") -> DataFrame:
     """Constant stretches of each term's window count: keys, window_minutes, term, lo, hi, c.

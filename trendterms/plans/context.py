@@ -1,14 +1,13 @@
 """Shared, memoized pieces of the jobs over one table folder.
 
-Building a tokenizer compiles patterns from the dictionary and lexicon and
-finding the tick range scans the post times; both are reused by every job
-of the same session and folder.
+Building a tokenizer compiles patterns from the dictionary and lexicon, which
+every job of the same session and folder reuses.  The range of minutes is
+found anew for each job, because posts keep arriving.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from trendterms.operators.terms import PROFILES
 from trendterms.operators.tokenize import TokenizerModel
@@ -37,6 +36,7 @@ class Context:
         self.root = root
         self.tables = Tables(spark, root)
         self._key = (spark.sparkContext.applicationId, root)
+        self._ticks: TickRange | None = None
 
     # -- inputs -------------------------------------------------------------
 
@@ -70,7 +70,10 @@ class Context:
                                                   lambda: self.general_pass(split_compounds)))
 
     def ticks(self) -> TickRange:
-        return _memo(self._key + ("ticks",), lambda: TickRange.of(self.stream()))
+        """The minutes that the posts cover now; a later job may find more."""
+        if self._ticks is None:
+            self._ticks = TickRange.of(self.stream())
+        return self._ticks
 
     # -- rules --------------------------------------------------------------
 
@@ -88,7 +91,3 @@ class Context:
 
 def default_k(ctx: Context) -> int:
     return ctx.settings("default").k
-
-
-def lit_ts(us: int):
-    return F.timestamp_micros(F.lit(us))

@@ -60,10 +60,6 @@ def merge_by_key(spark: SparkSession, table_dir: str, batch: DataFrame, key: str
     _swap_in(spark, merged.select(*cols, "bucket"), table_dir, "bucket", "merge")
 
 
-def read_keyed_table(spark: SparkSession, table_dir: str, columns) -> DataFrame:
-    return spark.read.parquet(table_dir).select(*columns)
-
-
 def replace_windows(spark: SparkSession, archive_dir: str, rows: DataFrame, first_us: int, last_us: int,
                     window_col: str = "window_end") -> None:
     """Replace every archived window with ``window_end`` in [first, last] by ``rows``.

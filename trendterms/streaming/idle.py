@@ -41,11 +41,19 @@ def start_idle_ticks(stream: DataFrame, rules: TermRules, out_dir: str, checkpoi
 
 def run_idle_ticks(spark: SparkSession, posts: DataFrame, rules: TermRules, out_dir: str, k: int = 10,
                    seconds: int = 75) -> DataFrame:
-    """Replay landed posts once through a live heartbeat stream for ``seconds``; return the messages."""
+    """Replay landed posts once through a live heartbeat stream; return the messages.
+
+    The stream runs for ``seconds`` at least, and until all posts are processed:
+    these are in its first batch, so it may end once a second one is through.
+    """
     landing = f"{out_dir}/landing"
     posts.where(F.col("text").isNotNull()).select("post_id", "received_at", "text").write.parquet(landing)
     stream = spark.readStream.schema("post_id long, received_at timestamp, text string").parquet(landing)
     q, emitter = start_idle_ticks(stream, rules, f"{out_dir}/data", f"{out_dir}/checkpoint", k)
-    time.sleep(seconds)
+    until = time.monotonic() + seconds
+    while time.monotonic() < until or q.lastProgress is None or q.lastProgress["batchId"] < 1:
+        if not q.isActive:
+            raise q.exception() or RuntimeError("the stream has stopped")
+        time.sleep(1)
     q.stop()
     return emitter.read_messages(spark)

@@ -116,7 +116,3 @@ def start_feed_ingest(records: DataFrame, table_dir: str, quarantine_dir: str, c
 
     writer = records.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start()
-
-
-def pane_start(ts) -> F.Column:
-    return minute_floor(ts)
