@@ -37,6 +37,12 @@ def feed_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return ps.decode_feed(Context(spark, root).tables.feed_records())[1]
 
 
+def deleted_post_removal(spark: SparkSession, root: str) -> DataFrame:
+    """The queue's posts without those that a deletion notice names, whichever came first."""
+    records = Context(spark, root).tables.feed_records()
+    return ps.without_deleted(ps.decode_feed(records)[0], ps.deletion_notices(records))
+
+
 def post_redelivery_dedup(spark: SparkSession, root: str) -> DataFrame:
     """Each post once: its first delivery."""
     return ps.first_delivery(Context(spark, root).posts())

@@ -14,6 +14,7 @@ from trendterms.operators import ranking as rk
 from trendterms.operators.terms import PROFILES
 from trendterms.operators.windows import WINDOW_LENGTHS, TickRange, pane_counts, sliding_counts, plus_minutes
 from trendterms.plans.context import Context, default_k
+from trendterms.plans.groups import Group, group_messages
 from trendterms.plans.pipeline import emitted_payloads, rankings, trending_messages, window_counts
 
 COMBOS = [{"profile": p, "window_minutes": L} for p in PROFILES for L in WINDOW_LENGTHS]
@@ -132,54 +133,23 @@ def trending_nouns_with_english(spark: SparkSession, root: str) -> DataFrame:
 
 
 def trending_by_config(spark: SparkSession, root: str) -> DataFrame:
-    """The dictionary-profile messages of every settings file, computed in one job.
-
-    The posts are read, gated and cleaned once.  Each post carries one hit
-    array per configuration (its own dictionary pattern, empty where its
-    keyword phrases do not match); the arrays are exploded once and take
-    their tags from one broadcast table keyed by (config_name, surface),
-    the union of the configurations' dictionaries.  Counting, ranking with
-    each configuration's own K and emission are keyed by config_name.
-    """
-    from trendterms.functions import text as tx
-    from trendterms.operators.terms import long_enough
-    from trendterms.operators.tokenize import segment_pieces
-    from trendterms.plans.pipeline import spread
-    from trendterms.sources.dictionary import CUSTOM_NOUN
+    """The dictionary-profile messages of every settings file, computed in one job."""
+    ctx = Context(spark, root)
+    groups = [Group(s.name, s.dictionary_file, s.k, {"": s.keywords}) for s in ctx.all_settings()]
+    return group_messages(ctx, groups).select(F.col("group").alias("config_name"), "window_end", "topic", "value")
+
 
+def keyword_trending(spark: SparkSession, root: str) -> DataFrame:
+    """The messages of every keyword phrase by itself, to see which phrase drives a ranking.
+
+    A post counts under each phrase that it matches; a phrase without posts
+    gives empty messages.
+    """
     ctx = Context(spark, root)
-    configs = ctx.all_settings()
-    schema = "config_name string, window_end timestamp, topic string, value string"
-    if not configs:
-        return spark.createDataFrame([], schema)
-    ticks = ctx.ticks()
-    text = F.col("text")
-    posts = spread(ctx.stream().select("post_id", "ts", "text").where(tx.passes_gate(text, "intended")))
-    clean = tx.clean(text, "intended")
-    per_config = F.array(*[
-        F.struct(F.lit(s.name).alias("config_name"),
-                 F.when(tx.matches_keywords(text, s.keywords), ctx.tokenizer(s.dictionary_file).dictionary_hits(clean))
-                 .alias("hits"))
-        for s in configs])
-    hits = (posts.select("ts", F.explode(per_config).alias("c"))
-            .select("ts", "c.config_name", F.explode("c.hits").alias("surface")))
-    dicts = None
-    for s in configs:
-        d = ctx.tokenizer(s.dictionary_file).dictionary.select(
-            F.lit(s.name).alias("config_name"), "surface", "tag", "segmentation")
-        dicts = d if dicts is None else dicts.unionByName(d)
-    tagged = hits.join(F.broadcast(dicts), ["config_name", "surface"], "left")
-    tokens = tagged.select("config_name", "ts", "tag",
-                           F.explode(segment_pieces(F.col("surface"), F.col("segmentation"))).alias("term"))
-    terms = tokens.where((F.col("tag") == CUSTOM_NOUN) & long_enough(F.col("term")))
-    counts = sliding_counts(pane_counts(terms, ("config_name",)), ticks, WINDOW_LENGTHS, ("config_name",))
-    ks = spark.createDataFrame([(s.name, s.k) for s in configs], "config_name string, k int")
-    ranked = rk.rank_terms(counts, ("config_name", "window_minutes", "window_end")) \
-        .join(F.broadcast(ks), "config_name").where(F.col("rank") <= F.col("k"))
-    pay = rk.payloads(ranked, ("config_name", "window_minutes", "window_end"))
-    combos = [{"config_name": s.name, "window_minutes": L} for s in configs for L in WINDOW_LENGTHS]
-    emitted = rk.tick_emission(pay, ticks, combos)
-    return rk.route(emitted, extra=("config_name",))
+    groups = [Group(s.name, s.dictionary_file, s.k, {phrase: [words] for phrase, words in s.keywords})
+              for s in ctx.all_settings() if s.keywords]
+    return group_messages(ctx, groups).select(F.col("group").alias("config_name"), F.col("label").alias("phrase"),
+                                              "window_end", "topic", "value")
 
 
 # -- reports over terms and windows ------------------------------------------
@@ -225,8 +195,16 @@ def term_first_seen(spark: SparkSession, root: str) -> DataFrame:
 
 def rank_changes(spark: SparkSession, root: str) -> DataFrame:
     """How each top-10 term of the 60-minute dictionary ranking moved since the previous minute."""
-    ctx = Context(spark, root)
-    counts = _counts(ctx, ("dictionary",), (60,))
+    return _rank_changes(spark, root, 60)
+
+
+def rank_changes_5m(spark: SparkSession, root: str) -> DataFrame:
+    """How each top-10 term of the 5-minute dictionary ranking moved since the previous minute."""
+    return _rank_changes(spark, root, 5)
+
+
+def _rank_changes(spark: SparkSession, root: str, length: int) -> DataFrame:
+    counts = _counts(Context(spark, root), ("dictionary",), (length,))
     ranked = rk.rank_terms(counts)
     top = ranked.where(F.col("rank") <= 10).select("window_end", "term", "rank")
     prev = ranked.select(plus_minutes(F.col("window_end"), F.lit(1)).alias("window_end"), "term",

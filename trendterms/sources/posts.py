@@ -112,6 +112,17 @@ def decode_feed(records: DataFrame, dedupe_posts: bool = True) -> tuple[DataFram
     return posts, bad
 
 
+def deletion_notices(records: DataFrame) -> DataFrame:
+    """Ids of the posts that their authors deleted: records with an integer at ``delete.status.id``."""
+    notice = records.select(F.expr("variant_get(try_parse_json(value), '$.delete.status.id')").alias("id"))
+    return (notice.where(F.expr("schema_of_variant(id)") == "BIGINT")
+            .select(F.expr("variant_get(id, '$', 'bigint')").alias("post_id")).distinct())
+
+
+def without_deleted(posts: DataFrame, notices: DataFrame) -> DataFrame:
+    return posts.join(notices, "post_id", "left_anti")
+
+
 def read_feed(spark: SparkSession, path: str, fmt: str = "parquet", streaming: bool = False,
               options: dict | None = None) -> DataFrame:
     reader = spark.readStream if streaming else spark.read

@@ -59,12 +59,19 @@ APP_PROPERTIES_SCHEMA = T.StructType([
     T.StructField("line", T.StringType()),
 ])
 
+TITLE_ALIASES_SCHEMA = T.StructType([
+    T.StructField("alias", T.StringType()),
+    T.StructField("title", T.StringType()),
+    T.StructField("added_at", T.TimestampType()),
+])
+
 SCHEMAS = {
     "posts": POSTS_SCHEMA,
     "feed_records": FEED_RECORDS_SCHEMA,
     "dict_lines": DICT_LINES_SCHEMA,
     "lexicon": LEXICON_SCHEMA,
     "app_properties": APP_PROPERTIES_SCHEMA,
+    "title_aliases": TITLE_ALIASES_SCHEMA,
 }
 
 
@@ -98,3 +105,6 @@ class Tables:
 
     def app_properties(self) -> DataFrame:
         return read_table(self.spark, self.root, "app_properties")
+
+    def title_aliases(self) -> DataFrame:
+        return read_table(self.spark, self.root, "title_aliases")
