@@ -1,14 +1,18 @@
 """Stream jobs equal their batch counterparts, across micro-batch cuts and restarts."""
 
-import collections
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
 
 from compare import diff, spark_rows
+from fixtures import BASE, write_tables
+from trendterms.operators.windows import MINUTE_US, TickRange
 from trendterms.plans import ingest, trending
 from trendterms.plans.context import Context
-from trendterms.sources.posts import read_feed, read_posts
+from trendterms.plans.pipeline import trending_messages
+from trendterms.sources.posts import decode_feed, queue_records, read_feed, read_posts
+from trendterms.sources.tables import FEED_RECORDS_SCHEMA
 from trendterms.streaming import jobs
 
 ONE_FILE = {"maxFilesPerTrigger": "1"}
@@ -136,3 +140,61 @@ def test_later_jobs_see_posts_that_arrived_meanwhile(spark, sf001, tmp_path):
     before = Context(spark, folder).ticks()
     posts.where("received_at >= '2026-04-18'").write.mode("append").parquet(folder + "/posts.parquet")
     assert Context(spark, folder).ticks().last_us > before.last_us
+
+
+def test_event_time_rows_of_a_split_arrival_minute(spark, folder):
+    """The watermark stands still within an arrival minute, also when the minute spans batches."""
+    at = lambda minute, second=0: BASE + dt.timedelta(minutes=minute, seconds=second)
+    times = [(20, at(60)), (40, at(61)), (12, at(61, 30)), (12, at(62))]       # posted at minute, arrived
+    posts = [(i, at(m), arrived, 1, "u", "ja", None, "ねこの騎士とあ", None, []) for i, (m, arrived) in enumerate(times)]
+    write_tables(spark, folder, posts=posts)
+    ctx = Context(spark, folder)
+    rules = ctx.config_rules(ctx.settings("default"), ("dictionary",))
+    want = {(at(t), "ikazuchi0"): "ねこの騎士:%d," % (1 if t <= 20 else 2) for t in range(13, 31)}
+    want |= {(at(t), "ikazuchi0.view"): "ねこの騎士:1," for t in (*range(13, 18), *range(21, 26))}
+    for name, chunk in (("whole", F.date_trunc("minute", "received_at")), ("split", F.col("received_at"))):
+        land(ctx.posts(), f"{folder}/{name}", chunk)
+        stream = read_posts(spark, f"{folder}/{name}/*", streaming=True, options=ONE_FILE)
+        q, emitter = jobs.start_event_time_trending(stream, rules, f"{folder}/{name}-out", f"{folder}/{name}-ckpt")
+        q.awaitTermination()
+        assert {(r[0], r[1]): r[2] for r in emitter.read_messages(spark).collect()} == want
+        assert [r["post_id"] for r in emitter.read_late(spark).collect()] == [3]
+    assert {(r[0], r[1]): r[2] for r in trending.event_time_trending(spark, folder).collect()} == want
+
+
+def test_live_queue_with_restart_and_replay(spark, sf001, tmp_path):
+    ctx = Context(spark, sf001)
+    settings = ctx.settings("default")
+    rules = ctx.config_rules(settings, ("dictionary",))
+    records = ctx.tables.feed_records()
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    chunk = F.floor(F.unix_seconds("record_ts") / (20 * 3600))
+    keys = land(records, landing, chunk, upto=2)
+    for part in range(2):
+        stream = read_feed(spark, landing + "/*", streaming=True, options=ONE_FILE)
+        q, emitter = jobs.start_queue_trending(stream, rules, out, str(tmp_path / "ckpt"), settings.k, report="table")
+        q.awaitTermination()
+        if part == 0:
+            # the queue delivers the second chunk again before it goes on
+            for i, key in enumerate([keys[1], *keys[2:]], start=2):
+                records.where(chunk == F.lit(key)).coalesce(1).write.parquet(f"{landing}/part-{i:05d}")
+    posts, invalid = decode_feed(records, dedupe_posts=False)
+    lo, hi = records.agg(F.unix_micros(F.date_trunc("minute", F.min("record_ts"))),
+                         F.unix_micros(F.date_trunc("minute", F.max("record_ts")))).first()
+    ticks = TickRange(lo + MINUTE_US, hi)
+    want = spark_rows(trending_messages(posts.select("post_id", "ts", "text"), rules, ticks, settings.k, "dictionary"))
+    got = spark_rows(emitter.read_messages(spark))
+    assert got == want, diff(got, want)
+    assert sum(want.values()) == 2 * ticks.count
+    assert spark.read.parquet(out + "/quarantine").count() == invalid.count()
+    assert len([f for f in os.listdir(out + "/panes") if f.startswith("batch_id=")]) <= 4       # two of each run
+
+
+def test_queue_columns(spark):
+    """The binary columns that Spark's Kafka source delivers."""
+    messages = spark.sql("select cast(null as binary) key, cast('{\"id\":1,\"text\":\"あ\"}' as binary) value, 'posts.raw' topic, "
+                         "0 partition, 5L offset, timestamp'2026-04-17 00:00:00' timestamp, 0 timestampType")
+    records = queue_records(messages)
+    assert records.schema.names == FEED_RECORDS_SCHEMA.names
+    assert [t.dataType for t in records.schema] == [t.dataType for t in FEED_RECORDS_SCHEMA]
+    assert [(r["post_id"], r["text"]) for r in decode_feed(records)[0].collect()] == [(1, "あ")]

@@ -126,27 +126,6 @@ def test_trending_messages_shape(spark, sf001):
     assert df.select("window_end", "topic").distinct().count() == 2 * ticks
 
 
-def test_top_k_candidates_rank_like_all_counts(spark, odd):
-    from trendterms.operators.windows import top_k_candidates
-    ctx = Context(spark, odd)
-    panes = pane_counts(ctx.terms())
-    ticks = ctx.ticks()
-    for k in (2, 10):
-        want = spark_rows(rk.top_k(sliding_counts(panes, ticks), k))
-        got = spark_rows(rk.top_k(top_k_candidates(panes, ticks, k), k))
-        assert got == want
-
-
-def test_pruned_trending_equals_plain(spark, sf001):
-    from trendterms.plans.pipeline import trending_messages
-    ctx = Context(spark, sf001)
-    s = ctx.settings("default")
-    rules = ctx.config_rules(s, ("nouns",))
-    plain = spark_rows(trending_messages(ctx.stream(), rules, ctx.ticks(), s.k, "nouns"))
-    pruned = spark_rows(trending_messages(ctx.stream(), rules, ctx.ticks(), s.k, "nouns", prune=True))
-    assert pruned == plain
-
-
 def test_distinct_terms_equals_expanded_count(spark, odd):
     ctx = Context(spark, odd)
     counts = sliding_counts(pane_counts(ctx.terms()), ctx.ticks())

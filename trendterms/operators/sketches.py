@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trendterms.session import checkpointed
+
 
 def _misra_gries(capacity: int, column: str):
     def summarize(batches):
@@ -50,7 +52,7 @@ def heavy_hitters(df: DataFrame, column: str, phi: float = 0.001, epsilon: float
     summaries = df.select(F.col(column).cast("string").alias(column)).mapInPandas(
         _misra_gries(capacity, column), "value string, est long")
     # the null-value row of each summary carries that partition's row count
-    totals = summaries.groupBy("value").agg(F.sum("est").alias("est"))
+    totals = checkpointed(summaries.groupBy("value").agg(F.sum("est").alias("est")))
     # exactly one row: the total, joined on a constant key as a one-row broadcast
     n_rows = totals.where(F.col("value").isNull()).select(F.lit(1).alias("one"), F.col("est").alias("n_total"))
     kept = totals.where(F.col("value").isNotNull()).withColumn("one", F.lit(1)).join(F.broadcast(n_rows), "one")

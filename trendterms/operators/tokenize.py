@@ -51,10 +51,6 @@ NOUN = "名詞"            # part of speech: noun
 COMMON = "一般"          # noun subclass: common
 PROPER = "固有名詞"      # noun subclass: proper
 
-#: Largest lookup table (rows) that is broadcast and compiled into a pattern.
-MAX_LOOKUP_ROWS = 2_000_000
-
-
 def _in_ranges(cp: Column, ranges) -> Column:
     test = None
     for lo, hi in ranges:
@@ -73,13 +69,6 @@ def script_class(col: Column) -> Column:
             .when(_in_ranges(cp, DIGITS), "digit"))
 
 
-def _collect_bounded(df: DataFrame, what: str) -> list:
-    rows = df.limit(MAX_LOOKUP_ROWS + 1).collect()
-    if len(rows) > MAX_LOOKUP_ROWS:
-        raise ValueError(f"{what} has more than {MAX_LOOKUP_ROWS} rows; too large to compile")
-    return rows
-
-
 def compound_split(lexicon: DataFrame, kanji_min: int = 3, other_min: int = 8) -> DataFrame:
     """Long lexicon surfaces that are concatenations of other lexicon surfaces.
 
@@ -144,7 +133,7 @@ class TokenizerModel:
             (F.length("surface") > 0) & ~F.col("surface").rlike(LATIN_CLASS))
         if split_compounds:
             usable = usable.join(compound_split(lexicon).select("surface"), "surface", "left_anti")
-        lex_surfaces = [r[0] for r in _collect_bounded(usable, "lexicon")]
+        lex_surfaces = [r[0] for r in usable.collect()]
         lex_pattern = longest_match_pattern(lex_surfaces)
         general = SCRIPT_RUNS if lex_pattern is None else "(?:" + lex_pattern + ")|" + SCRIPT_RUNS
         return general, len(lex_surfaces)
@@ -159,7 +148,7 @@ class TokenizerModel:
         the first time a general pass is needed.
         """
         spark = dictionary.sparkSession
-        surfaces = [r[0] for r in _collect_bounded(dictionary.select("surface"), "dictionary")]
+        surfaces = [r[0] for r in dictionary.select("surface").collect()]
         dict_pattern = longest_match_pattern(surfaces)
         if lexicon is None:
             lexicon = spark.createDataFrame([], "surface string, cost int, pos1 string, pos2 string, pos3 string")
@@ -186,14 +175,12 @@ class TokenizerModel:
         return F.regexp_extract_all(self.general_text(text), F.lit(self.general_pattern), 0)
 
     def _dict_lookup(self) -> DataFrame:
-        d = self.dictionary.select(F.col("surface").alias("d_surface"), F.col("tag").alias("d_tag"),
+        return self.dictionary.select(F.col("surface").alias("d_surface"), F.col("tag").alias("d_tag"),
                                    F.col("segmentation").alias("d_seg"))
-        return F.broadcast(d) if self.n_dictionary <= MAX_LOOKUP_ROWS else d
 
     def _lex_lookup(self) -> DataFrame:
-        lx = self.lexicon_pos.select(F.col("surface").alias("l_surface"), F.col("pos1").alias("l_pos1"),
+        return self.lexicon_pos.select(F.col("surface").alias("l_surface"), F.col("pos1").alias("l_pos1"),
                                      F.col("pos2").alias("l_pos2"))
-        return F.broadcast(lx)
 
     # -- DataFrame steps ----------------------------------------------------
 

@@ -135,54 +135,6 @@ def sliding_counts(panes: DataFrame, ticks: TickRange, lengths=WINDOW_LENGTHS, k
     return expand_segments(window_segments(panes, ticks, lengths, keys, value), keys, value)
 
 
-#: Largest number of unsaturated window runs that is broadcast to clip count-1 stretches.
-MAX_RUNS_BROADCAST = 1_000_000
-
-
-def top_k_candidates(panes: DataFrame, ticks: TickRange, k: int, lengths=WINDOW_LENGTHS,
-                     keys=("profile",)) -> DataFrame:
-    """Window counts that can reach a top-``k`` ranking; the others are never expanded.
-
-    Where a window already has ``k`` terms counted at least twice, no term
-    counted once can rank in its top ``k`` (counts rank first).  Stretches
-    with a count of at least 2 are expanded in full; count-1 stretches are
-    expanded only over runs of consecutive unsaturated ticks.  The runs are
-    bounded by the tick range; their number is checked before they are
-    broadcast, and beyond the limit the count-1 rows are expanded and
-    filtered by an anti-join instead.  The ranking of the result equals the
-    ranking of all counts down to rank ``k``.
-    """
-    from pyspark.sql import Window
-
-    # the stretches feed three branches; a reliable checkpoint in the shared
-    # folder computes them (and everything upstream) once
-    segs = window_segments(panes, ticks, lengths, keys).checkpoint(eager=True)
-    heavy = expand_segments(segs.where(F.col("c") >= 2), keys)
-    light = segs.where(F.col("c") < 2)
-    wkeys = [*keys, "window_minutes"]
-    saturated = (heavy.groupBy(*wkeys, "window_end").agg(F.count(F.lit(1)).alias("m"))
-                 .where(F.col("m") >= k).select(*wkeys, "window_end"))
-    combos = segs.select(*wkeys).distinct()
-    grid = combos.select(*wkeys, F.explode(F.sequence(ticks.first(), ticks.last(), F.expr("interval 1 minute")))
-                         .alias("window_end"))
-    open_ticks = grid.join(saturated, [*wkeys, "window_end"], "left_anti")
-    idx = (F.unix_micros("window_end") / MINUTE_US).cast("long")
-    run = Window.partitionBy(*wkeys).orderBy("window_end")
-    runs = (open_ticks.withColumn("g", idx - F.row_number().over(run))
-            .groupBy(*wkeys, "g").agg(F.min("window_end").alias("a"), F.max("window_end").alias("b"))
-            .drop("g"))
-    n_runs = runs.count()
-    if n_runs <= MAX_RUNS_BROADCAST:
-        clipped = (light.join(F.broadcast(runs), wkeys)
-                   .where((F.col("lo") <= F.col("b")) & (F.col("hi") >= F.col("a")))
-                   .select(*keys, "window_minutes", "term", F.greatest("lo", "a").alias("lo"),
-                           F.least("hi", "b").alias("hi"), "c"))
-        light_rows = expand_segments(clipped, keys)
-    else:
-        light_rows = expand_segments(light, keys).join(saturated, [*wkeys, "window_end"], "left_anti")
-    return heavy.unionByName(light_rows)
-
-
 def window_membership(rows: DataFrame, ticks: TickRange, length: int, ts_col: str = "ts") -> DataFrame:
     """Each row once per window end T with ``ts`` in ``[T - length, T)`` and T inside ``ticks``."""
     pane = minute_floor(F.col(ts_col))

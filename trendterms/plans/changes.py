@@ -12,7 +12,7 @@ from trendterms.operators.windows import MINUTE_US, WINDOW_LENGTHS, pane_counts,
 from trendterms.plans.context import Context
 from trendterms.plans.groups import Group, group_terms
 from trendterms.plans.pipeline import rankings, window_counts
-from trendterms.session import work_root
+from trendterms.session import checkpointed
 
 TOP = 10
 
@@ -88,15 +88,12 @@ def work_titles(aliases: DataFrame) -> DataFrame:
     so chains of any length end after a few; names whose chain runs in
     a circle are left out.
     """
-    spark = aliases.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(work_root(spark))
-    steps = (aliases.groupBy("alias").agg(F.max_by("title", "added_at").alias("title"))
-             .where(F.col("title") != F.col("alias")).checkpoint())
+    steps = checkpointed(aliases.groupBy("alias").agg(F.max_by("title", "added_at").alias("title"))
+                         .where(F.col("title") != F.col("alias")))
     rounds = math.ceil(math.log2(steps.count() + 1)) + 1
     for _ in range(rounds):
         onward = steps.select(F.col("alias").alias("title"), F.col("title").alias("further"))
-        joined = steps.join(onward, "title", "left").checkpoint()
+        joined = checkpointed(steps.join(onward, "title", "left"))
         steps = joined.select("alias", F.coalesce("further", "title").alias("title"))
         if joined.where(F.col("further").isNotNull()).isEmpty():
             return steps

@@ -104,21 +104,10 @@ def emitted_payloads(counts: DataFrame, ticks: TickRange, k, combos: list[dict],
     return rk.tick_emission(pay, ticks, combos)
 
 
-def trending_messages(stream: DataFrame, rules: TermRules, ticks: TickRange, k: int,
-                      profile: str, prune: bool = False) -> DataFrame:
-    """Messages (window_end, topic, value) of one profile for every tick: the batch backfill.
-
-    ``prune=True`` expands count-1 stretches only where they can still reach
-    the top K (see :func:`top_k_candidates`); it pays off when the long tail
-    of rare terms dominates the window rows, at the price of a checkpoint.
-    """
-    from trendterms.operators.windows import top_k_candidates
+def trending_messages(stream: DataFrame, rules: TermRules, ticks: TickRange, k: int, profile: str) -> DataFrame:
+    """Messages (window_end, topic, value) of one profile for every tick: the batch backfill."""
     one = TermRules(rules.tokenizer, rules.keywords, rules.text_rules, rules.gate_pattern, (profile,), rules.min_length)
-    terms = one.terms(stream)
-    if prune:
-        counts = top_k_candidates(pane_counts(terms, ("profile",)), ticks, k)
-    else:
-        counts = window_counts(terms, ticks)
+    counts = window_counts(one.terms(stream), ticks)
     combos = [{"profile": profile, "window_minutes": L} for L in WINDOW_LENGTHS]
     emitted = emitted_payloads(counts, ticks, k, combos)
     return rk.route(emitted)

@@ -27,7 +27,7 @@ def _hits_with_pos(ctx: Context) -> DataFrame:
     tk = ctx.tokenizer("*")
     text = F.col("text_clean")
     hits = _clean(ctx).select("post_id", "ts", F.explode(with_positions(tk.dictionary_hits(text), text)).alias("h"))
-    d = F.broadcast(tk.dictionary.select(F.col("surface").alias("d_surface"), "tag", "segmentation"))
+    d = tk.dictionary.select(F.col("surface").alias("d_surface"), "tag", "segmentation")
     return (hits.select("post_id", "ts", F.col("h.pos").alias("pos"), F.col("h.token").alias("surface"))
             .join(d, F.col("surface") == F.col("d_surface"), "left").drop("d_surface"))
 
@@ -107,8 +107,8 @@ def new_term_candidates(spark: SparkSession, root: str) -> DataFrame:
     clean = _clean(ctx)
     runs = (clean.select("post_id", "ts", F.explode(tk.general_tokens(text)).alias("token"))
             .where(script_class(F.col("token")).isin("katakana", "latin")))
-    lex = F.broadcast(ctx.tables.lexicon().select(F.col("surface").alias("token")).distinct())
-    dic = F.broadcast(tk.dictionary.select(F.col("surface").alias("token")))
+    lex = ctx.tables.lexicon().select(F.col("surface").alias("token")).distinct()
+    dic = tk.dictionary.select(F.col("surface").alias("token"))
     unknown = runs.join(lex, "token", "left_anti").join(dic, "token", "left_anti")
     return (unknown.groupBy(F.to_date("ts").alias("day"), "token")
             .agg(F.count(F.lit(1)).alias("n"), F.countDistinct("post_id").alias("n_posts"))
@@ -142,7 +142,7 @@ def dictionary_coverage(spark: SparkSession, root: str) -> DataFrame:
             F.col("text_clean"), F.lit("(?=(" + pattern + "))"), 1)).alias("m")).distinct())
         seen = found.select(F.explode(F.expr("transform(sequence(1, length(m)), i -> substring(m, 1, i))"))
                             .alias("surface")).distinct()
-    flagged = entries.join(F.broadcast(seen.withColumn("hit", F.lit(True))), "surface", "left")
+    flagged = entries.join(seen.withColumn("hit", F.lit(True)), "surface", "left")
     stats = flagged.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("n_entries"), F.count_if(F.col("hit").isNotNull()).alias("n_seen"))
     files = lines.select("file_name").distinct()

@@ -228,17 +228,14 @@ def rising_terms(spark: SparkSession, root: str) -> DataFrame:
 def term_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
     """Posts per day mentioning both of two dictionary terms, pairs with at least 2 posts.
 
-    Terms mentioned by fewer than two posts that day cannot be in a kept
-    pair and are dropped first.  Pairs are formed within one post's distinct
-    terms, so their number is bounded by the length of that post's text.
+    Pairs are formed within one post's distinct terms, so their number is
+    bounded by the length of that post's text.
     """
     t = Context(spark, root).terms(("dictionary",))
-    mentions = t.select(F.to_date("ts").alias("day"), "post_id", "term").distinct()
-    frequent = mentions.groupBy("day", "term").agg(F.count(F.lit(1)).alias("np")).where(F.col("np") >= 2).drop("np")
-    m = mentions.join(frequent, ["day", "term"], "left_semi")
-    a = m.select("day", "post_id", F.col("term").alias("term_a"))
-    b = m.select("day", "post_id", F.col("term").alias("term_b"))
-    pairs = a.join(b, ["day", "post_id"]).where(F.col("term_a") < F.col("term_b"))
+    posts = t.groupBy(F.to_date("ts").alias("day"), "post_id").agg(F.collect_set("term").alias("terms"))
+    pairs = (posts.select("day", "terms", F.explode("terms").alias("term_a"))
+             .select("day", "term_a", F.explode("terms").alias("term_b"))
+             .where(F.col("term_a") < F.col("term_b")))
     return (pairs.groupBy("day", "term_a", "term_b").agg(F.count(F.lit(1)).alias("n_posts"))
             .where(F.col("n_posts") >= 2))
 
@@ -301,11 +298,11 @@ def event_time_trending(spark: SparkSession, root: str, delay_minutes: int = 10)
     rows = ctx.posts().where(F.col("text").isNotNull())
     on_time = on_time_rows(rows, delay_minutes).select("post_id", F.col("created_at").alias("ts"), "text")
     terms = rules.terms(on_time)
-    row = terms.agg(F.unix_micros(F.date_trunc("minute", F.min("ts")))).first()
-    top = rows.agg(F.unix_micros(F.max("created_at"))).first()[0]
-    if row[0] is None or top is None:
+    first, top = rows.agg(F.unix_micros(F.date_trunc("minute", F.min("created_at"))),
+                          F.unix_micros(F.max("created_at"))).first()
+    if top is None or top - delay_minutes * MINUTE_US < first + MINUTE_US:
         return spark.createDataFrame([], "window_end timestamp, topic string, value string")
     last = top - delay_minutes * MINUTE_US
-    ticks = TickRange(row[0] + MINUTE_US, last - last % MINUTE_US)
+    ticks = TickRange(first + MINUTE_US, last - last % MINUTE_US)
     counts = window_counts(terms, ticks)
     return rk.route(rk.payloads(rankings(counts, settings.k)))

@@ -112,6 +112,27 @@ def decode_feed(records: DataFrame, dedupe_posts: bool = True) -> tuple[DataFram
     return posts, bad
 
 
+def record_texts(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Every record as (post_id, ts, text), text null unless it is a post; and a quarantine of those that are none."""
+    dec = _decoded(records)
+    rows = dec.select(F.when(F.col("valid"), F.expr("try_variant_get(v, '$.id', 'bigint')")).alias("post_id"),
+                      F.col("record_ts").alias("ts"),
+                      F.when(F.col("valid"), F.expr("try_variant_get(v, '$.text', 'string')")).alias("text"))
+    return rows, dec.where(~F.col("valid")).select("partition", "offset", "value")
+
+
+def queue_records(messages: DataFrame) -> DataFrame:
+    """Messages with the columns of Spark's Kafka source as queue records."""
+    return messages.select("topic", "partition", "offset", F.col("timestamp").alias("record_ts"),
+                           F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))
+
+
+def read_queue(spark: SparkSession, bootstrap_servers: str, topic: str, options: dict | None = None) -> DataFrame:
+    """The live queue as a stream of records; needs Spark's Kafka connector."""
+    reader = spark.readStream.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers).option("subscribe", topic)
+    return queue_records(reader.options(**(options or {})).load())
+
+
 def deletion_notices(records: DataFrame) -> DataFrame:
     """Ids of the posts that their authors deleted: records with an integer at ``delete.status.id``."""
     notice = records.select(F.expr("variant_get(try_parse_json(value), '$.delete.status.id')").alias("id"))

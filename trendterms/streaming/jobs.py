@@ -12,9 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from trendterms.operators.windows import minute_floor
 from trendterms.plans.pipeline import TermRules
-from trendterms.sources.posts import decode_feed
+from trendterms.sources.posts import decode_feed, record_texts
 from trendterms.streaming.engine import TickEmitter, _write_partition
 
 
@@ -50,6 +49,29 @@ def start_trending(posts: DataFrame, rules: TermRules, out_dir: str, checkpoint:
     return _trigger(writer, trigger).start(), emitter
 
 
+def start_queue_trending(records: DataFrame, rules: TermRules, out_dir: str, checkpoint: str, k: int = 10,
+                         profile: str = "dictionary", trigger: dict | None = None, report: str | None = "print",
+                         publish=None, replay_span: str = "1 hour") -> tuple[StreamingQuery, TickEmitter]:
+    """Rank terms every minute straight from queue records (``read_queue``), with record times.
+
+    A record counts once however often it is replayed: its (partition, offset)
+    is remembered for ``replay_span`` of record time, and records older than that are
+    dropped.  Records that are no posts go to ``<out_dir>/quarantine``, but move time on.
+    """
+    emitter = trending_emitter(rules, out_dir, k, profile, report, publish)
+    once = records.withWatermark("record_ts", replay_span).dropDuplicates(["partition", "offset", "record_ts"])
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()        # or each step would look up the replays again
+        rows, bad = record_texts(batch)
+        _write_partition(bad, f"{out_dir}/quarantine", batch_id)
+        emitter(rows, batch_id)
+        batch.unpersist()
+
+    writer = once.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
+    return _trigger(writer, trigger).start(), emitter
+
+
 def start_event_time_trending(posts: DataFrame, rules: TermRules, out_dir: str, checkpoint: str, k: int = 10,
                               delay_minutes: int = 10, trigger: dict | None = None) -> tuple[StreamingQuery, TickEmitter]:
     """Dictionary rankings by posting time with a watermark; late rows go to ``<out_dir>/late``."""
