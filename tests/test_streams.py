@@ -115,8 +115,7 @@ def test_feed_ingest_with_restart(spark, sf001, tmp_path):
     # replay one earlier file as a new file: its records must not be counted twice
     recs.where(chunk == F.lit(keys[0])).coalesce(1).write.parquet(f"{landing}/part-99999")
     jobs.start_feed_ingest(read_feed(spark, landing + "/*", streaming=True, options=ONE_FILE), *args).awaitTermination()
-    got = spark_rows(spark.read.parquet(args[0]).select(
-        "post_id", "ts", "created_at", "user_id", "lang", "text", "retweet_of", "hashtags"))
+    got = spark_rows(jobs.read_ingested(spark, args[0]))
     want = spark_rows(ingest.feed_decode(spark, sf001))
     assert got == want, diff(got, want)
 

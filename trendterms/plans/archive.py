@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from trendterms.operators.windows import TickRange
 from trendterms.plans.context import Context, default_k
 from trendterms.plans.pipeline import rankings, window_counts
-from trendterms.sinks.tables import replace_windows
+from trendterms.sinks.tables import read_stored, replace_windows
 from trendterms.sources.posts import post_source
 
 
@@ -25,3 +25,8 @@ def archive_rankings(ctx: Context, posts: DataFrame, archive_dir: str) -> TickRa
     top = rankings(counts, default_k(ctx)).select("profile", "window_minutes", "window_end", "rank", "term", "n")
     replace_windows(ctx.spark, archive_dir, top, ticks.first_us, ticks.last_us)
     return ticks
+
+
+def read_archive(spark: SparkSession, archive_dir: str) -> DataFrame:
+    return read_stored(spark, archive_dir,
+                       "profile string, window_minutes int, window_end timestamp, rank int, term string, n long")

@@ -77,14 +77,15 @@ def _decoded(records: DataFrame) -> DataFrame:
     }).withColumn("valid", F.coalesce((F.col("id_type") == "BIGINT") & (F.col("text_type") == "STRING"), F.lit(False)))
 
 
-def decode_feed(records: DataFrame, dedupe_posts: bool = True) -> tuple[DataFrame, DataFrame]:
+def decode_feed(records: DataFrame, dedupe_posts: bool = True, positions: bool = False) -> tuple[DataFrame, DataFrame]:
     """Decode queue records into posts and a quarantine of invalid records.
 
     A record is (partition, offset); replays are dropped.  A record is a post
     when its value is a JSON object whose ``id`` is an integer and whose
     ``text`` is a string; everything else (unparseable, deletion notices,
     string ids, missing text) goes to the quarantine with partition, offset
-    and value.  ``dedupe_posts`` keeps one row per post_id, the earliest record.
+    and value.  ``dedupe_posts`` keeps one row per post_id, the earliest record;
+    ``positions`` adds the partition and offset that each row comes from.
     """
     unique = records.dropDuplicates(["partition", "offset"])
     dec = _decoded(unique)
@@ -105,8 +106,9 @@ def decode_feed(records: DataFrame, dedupe_posts: bool = True) -> tuple[DataFram
         best = F.min(F.struct("ts", "partition", "offset", "created_at", "user_id", "lang", "text",
                               "retweet_of", "hashtags")).alias("b")
         posts = posts.groupBy("post_id").agg(best).select(
-            "post_id", "b.ts", "b.created_at", "b.user_id", "b.lang", "b.text", "b.retweet_of", "b.hashtags")
-    else:
+            "post_id", "b.ts", "b.created_at", "b.user_id", "b.lang", "b.text", "b.retweet_of", "b.hashtags",
+            "b.partition", "b.offset")
+    if not positions:
         posts = posts.drop("partition", "offset")
     bad = dec.where(~F.col("valid")).select("partition", "offset", "value")
     return posts, bad

@@ -8,12 +8,13 @@ landing folder delivers them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trendterms.plans.pipeline import TermRules
-from trendterms.sources.posts import decode_feed, record_texts
+from trendterms.sinks.tables import merge_by_key, read_stored
+from trendterms.sources.posts import decode_feed, deletion_notices, record_texts
 from trendterms.streaming.engine import TickEmitter, _write_partition
 
 
@@ -121,20 +122,34 @@ def start_pane_windows(panes: DataFrame, out_dir: str, checkpoint: str, k: int =
     return _trigger(writer, trigger).start(), emitter
 
 
+INGESTED_SCHEMA = ("post_id long, ts timestamp, created_at timestamp, user_id long, lang string, text string, "
+                   "retweet_of long, hashtags array<string>, partition int, offset long")
+
+
 def start_feed_ingest(records: DataFrame, table_dir: str, quarantine_dir: str, checkpoint: str,
-                      trigger: dict | None = None) -> StreamingQuery:
+                      trigger: dict | None = None, notices_dir: str | None = None) -> StreamingQuery:
     """Decode queue records into a post table keyed by post_id, with a quarantine.
 
     Each micro-batch is decoded and merged into the post table (the earliest
-    record of a post wins), so a replayed record or a replayed batch
-    changes nothing.  Invalid records are appended per batch id.
+    record of a post wins, then the lowest partition and offset), so a replayed
+    record or a replayed batch changes nothing.  Invalid records are appended
+    per batch id.  With ``notices_dir``, deletion notices are kept there and the
+    posts that they name leave the table, whichever of the two came first.
     """
-    from trendterms.sinks.tables import merge_by_key
-
     def each(batch: DataFrame, batch_id: int) -> None:
-        good, bad = decode_feed(batch)
+        spark = batch.sparkSession
+        good, bad = decode_feed(batch, positions=True)
         _write_partition(bad, quarantine_dir, batch_id)
-        merge_by_key(batch.sparkSession, table_dir, good, key="post_id", order=("ts",))
+        removed = None
+        if notices_dir:
+            _write_partition(deletion_notices(batch), notices_dir, batch_id)
+            removed = spark.read.schema("post_id long").parquet(notices_dir)
+        merge_by_key(spark, table_dir, good, "post_id", ("ts", "partition", "offset"), removed)
 
     writer = records.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start()
+
+
+def read_ingested(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The post table that :func:`start_feed_ingest` keeps."""
+    return read_stored(spark, table_dir, INGESTED_SCHEMA).drop("partition", "offset")
