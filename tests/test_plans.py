@@ -8,7 +8,7 @@ def plan_text(df):
 
 
 def test_trending_plan_stays_in_jvm(spark, sf001):
-    for job in (trending.trending_dictionary_terms, trending.trending_nouns, trending.sliding_counts_60m,
+    for job in (trending.topic_routing, trending.tick_emission, trending.sliding_counts_60m,
                 trending.term_post_counts, tokens.dictionary_match, tokens.token_tag_lookup):
         text = plan_text(job(spark, sf001))
         for bad in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas",

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from trendterms.functions import text as tx
 from trendterms.operators.tokenize import compound_split as _compound_split
 from trendterms.plans.context import Context
+from trendterms.plans.delivery import set_aside_rejects
+from trendterms.session import run_folder
 from trendterms.sources import dictionary as dct
 from trendterms.sources import posts as ps
 from trendterms.sources.settings import settings_load as _settings_load
@@ -53,7 +55,10 @@ def settings_load(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dictionary_scan(spark: SparkSession, root: str) -> DataFrame:
-    return dct.dictionary_scan(Context(spark, root).tables.dict_lines())
+    """One entry per surface of all dictionary files; malformed lines go to a new folder, by file."""
+    ctx = Context(spark, root)
+    set_aside_rejects(ctx, run_folder(spark, "dictionary") + "/quarantine")
+    return ctx.dictionary()
 
 
 def dictionary_rejects(spark: SparkSession, root: str) -> DataFrame:

@@ -14,8 +14,11 @@ from trendterms.operators import ranking as rk
 from trendterms.operators.terms import PROFILES
 from trendterms.operators.windows import WINDOW_LENGTHS, TickRange, pane_counts, sliding_counts, plus_minutes
 from trendterms.plans.context import Context, default_k
+from trendterms.plans.delivery import SERVERS, deliver_trending, set_aside_rejects
 from trendterms.plans.groups import Group, group_messages
-from trendterms.plans.pipeline import emitted_payloads, rankings, trending_messages, window_counts
+from trendterms.plans.pipeline import emitted_payloads, rankings, window_counts
+from trendterms.session import run_folder
+from trendterms.sinks.console import print_lines, prints_report
 
 COMBOS = [{"profile": p, "window_minutes": L} for p in PROFILES for L in WINDOW_LENGTHS]
 
@@ -92,7 +95,10 @@ def topic_routing(spark: SparkSession, root: str) -> DataFrame:
 
 
 def console_report(spark: SparkSession, root: str) -> DataFrame:
-    """Report lines of the dictionary profile for every tick and both windows."""
+    """Report lines of the dictionary profile for every tick and both windows.
+
+    Printed too when the session sets ``spark.trendterms.report=print``.
+    """
     ctx = Context(spark, root)
     counts = _counts(ctx, ("dictionary",))
     combos = [{"profile": "dictionary", "window_minutes": L} for L in WINDOW_LENGTHS]
@@ -100,7 +106,10 @@ def console_report(spark: SparkSession, root: str) -> DataFrame:
               .join(rk.distinct_terms(counts), ["profile", "window_minutes", "window_end"], "left")
               .withColumn("n_terms", F.coalesce("n_terms", F.lit(0))))
     ranked = rankings(counts, default_k(ctx))
-    return rk.console_lines(totals, ranked)
+    lines = rk.console_lines(totals, ranked)
+    if prints_report(spark):
+        print_lines(lines)
+    return lines
 
 
 def trending_top10_5m(spark: SparkSession, root: str) -> DataFrame:
@@ -110,11 +119,9 @@ def trending_top10_5m(spark: SparkSession, root: str) -> DataFrame:
     return rankings(counts, 10).select("window_end", "rank", "term", "n")
 
 
-def _trending(spark, root, profile, config="default") -> DataFrame:
-    ctx = Context(spark, root)
-    settings = ctx.settings(config)
-    rules = ctx.config_rules(settings, (profile,))
-    return trending_messages(ctx.stream(), rules, ctx.ticks(), settings.k, profile)
+def _trending(spark, root, profile) -> DataFrame:
+    """Messages, report and quarantines go to a new folder of the shared work folder."""
+    return deliver_trending(Context(spark, root), profile, run_folder(spark, f"trending-{profile}"))
 
 
 def trending_dictionary_terms(spark: SparkSession, root: str) -> DataFrame:
@@ -133,9 +140,13 @@ def trending_nouns_with_english(spark: SparkSession, root: str) -> DataFrame:
 
 
 def trending_by_config(spark: SparkSession, root: str) -> DataFrame:
-    """The dictionary-profile messages of every settings file, computed in one job."""
+    """The dictionary-profile messages of every settings file, computed in one job.
+
+    Malformed lines of their dictionaries go to a new folder, by file.
+    """
     ctx = Context(spark, root)
     groups = [Group(s.name, s.dictionary_file, s.k, {"": s.keywords}) for s in ctx.all_settings()]
+    set_aside_rejects(ctx, run_folder(spark, "by-config") + "/quarantine", {g.dictionary_file for g in groups if g.dictionary_file})
     return group_messages(ctx, groups).select(F.col("group").alias("config_name"), "window_end", "topic", "value")
 
 
@@ -275,7 +286,7 @@ def kafka_publish(spark: SparkSession, root: str) -> DataFrame:
     """
     from trendterms.sinks.kafka import ordered_messages, publish
     messages = topic_routing(spark, root)
-    servers = spark.conf.get("spark.trendterms.kafka.bootstrap.servers", None)
+    servers = spark.conf.get(SERVERS, None)
     if servers:
         publish(messages, servers)
     return ordered_messages(messages)
