@@ -64,6 +64,16 @@ def test_near_duplicates_equal_all_pairs(docs, texts):
     assert near_duplicates.near_duplicate_groups(empty(docs)).count() == 0
 
 
+def test_near_duplicates_of_texts_that_resemble_a_common_original(spark):
+    # made-up texts: one with a single word changed, in eight ways, and each of these with a new ending
+    original = [f"word{i}" for i in range(200)]
+    variants = [original[:k] + [f"other{k}"] + original[k + 1:] for k in range(10, 170, 20)]
+    endings = [v[:-21] + [f"end{k}x{i}" for i in range(21)] for k, v in enumerate(variants)]
+    rows = [(i, " ".join(t)) for i, t in enumerate([original, *variants, *endings])]
+    found = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in found} == {i: 0 for i in range(17)}
+
+
 def test_signatures_estimate_weighted_similarity():
     code = RANDOM.integers(0, 1 << 40, 300).astype(np.uint64)
     one, other = RANDOM.integers(1, 7, (2, 300))

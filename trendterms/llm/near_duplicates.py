@@ -6,7 +6,8 @@ grid of weights (0-1, 1-2, 2-4, ...), a document of weight w sees the points
 below w, and each signature component keeps the earliest point that falls on
 it.  Two signatures agree in a component with a probability equal to the
 weighted Jaccard similarity.  Groups of components form bands; documents that
-share a band are compared with the exact multiset overlap.
+share a band are compared with the exact multiset overlap: first with the most
+central of them, then those that are not of its class with all others.
 """
 
 from __future__ import annotations
@@ -24,8 +25,10 @@ from trendterms.llm.words import CODE_BITS, by_text, mix, read_words, shingles,
 
 SHINGLE_WORDS = 5
 BANDS, ROWS = 12, 4
-#: Components beyond the bands; each pair of them splits a band once more.
-SPLITS = 8
+#: A band with more documents than this outside its leader's class is split by two more components, at most SPLITS times.
+CROWD, SPLITS = 256, 4
+#: Documents on each side of a block of comparisons.
+BLOCK = 256
 
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
@@ -78,31 +81,29 @@ def bag_signatures(text: np.ndarray, code: np.ndarray, weight: np.ndarray, texts
 
 
 def signature_table(docs: DataFrame) -> DataFrame:
-    """``id, content, worded, bands, splits`` of each row of ``id, text``.
+    """``id, content, worded, halves`` of each row of ``id, text``.
 
-    ``content`` is a code of the whole multiset, ``bands`` one of each band, and
-    ``splits`` holds codes of pairs of further components.
+    ``content`` is a code of the whole multiset, and ``halves`` holds one code
+    for each half of each band.
     """
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             n = batch.num_rows
             text, code, weight = bags(batch.column("text"))
-            best = bag_signatures(text, code, weight, n, BANDS * ROWS + SPLITS).view(np.uint64)
+            best = bag_signatures(text, code, weight, n, BANDS * ROWS).view(np.uint64).reshape(n, 2 * BANDS, ROWS // 2)
             content = np.zeros(n, np.uint64)
             np.add.at(content, text, mix(mix(code + _GOLDEN) + weight.astype(np.uint64)))
-            lists = []
-            for part in (best[:, :BANDS * ROWS].reshape(n, BANDS, ROWS), best[:, BANDS * ROWS:].reshape(n, SPLITS // 2, 2)):
-                band = np.zeros(part.shape[:2], np.uint64) + np.arange(part.shape[1], dtype=np.uint64)
-                for row in range(part.shape[2]):
-                    band = mix(band * _GOLDEN + part[:, :, row])
-                ends = np.arange(0, band.size + 1, part.shape[1], dtype=np.int32)
-                lists.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(band.reshape(-1).view(np.int64))))
+            half = np.zeros(best.shape[:2], np.uint64) + np.arange(2 * BANDS, dtype=np.uint64)
+            for row in range(ROWS // 2):
+                half = mix(half * _GOLDEN + best[:, :, row])
+            ends = np.arange(0, half.size + 1, 2 * BANDS, dtype=np.int32)
+            halves = pa.ListArray.from_arrays(pa.array(ends), pa.array(half.reshape(-1).view(np.int64)))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(content.view(np.int64)), pa.array(np.bincount(text, minlength=n) > 0), *lists],
-                ["id", "content", "worded", "bands", "splits"])
+                [batch.column("id"), pa.array(content.view(np.int64)), pa.array(np.bincount(text, minlength=n) > 0), halves],
+                ["id", "content", "worded", "halves"])
 
-    return docs.mapInArrow(sign, "id long, content long, worded boolean, bands array<long>, splits array<long>")
+    return docs.mapInArrow(sign, "id long, content long, worded boolean, halves array<long>")
 
 
 def _bag_table(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -143,42 +144,99 @@ def _overlaps(pairs: DataFrame, bagged: DataFrame) -> DataFrame:
 
 
 def _with_leaders(rows: DataFrame) -> DataFrame:
-    """``id, band, leader`` of the rows that share a band with others.
+    """``id, slot, band, company, leader`` of the rows that share a band with others.
 
     The leader of a band is the document that has most company in all its
     bands: among copies with small changes that is the text they come from.
     """
     shared = rows.groupBy("band").agg(F.count("*").alias("company")).where("company > 1")
     members = kept(rows.join(shared, "band"))
-    central = members.groupBy("id").agg(F.sum("company").alias("company"))
-    ranked = members.select("id", "band").join(central, "id")
-    leaders = ranked.groupBy("band").agg(F.max(F.struct("company", -F.col("id"))).alias("first"))
-    return kept(members.select("id", "band").join(leaders, "band").select("id", "band", (-F.col("first.col2")).alias("leader")))
+    central = members.groupBy("id").agg(F.sum("company").alias("total"))
+    leaders = (members.select("id", "band").join(central, "id")
+               .groupBy("band").agg(F.max(F.struct("total", -F.col("id"))).alias("first")))
+    return kept(members.join(leaders, "band").select("id", "slot", "band", "company", (-F.col("first.col2")).alias("leader")))
+
+
+def similar_in_block(bags_of: list[np.ndarray], threshold: float) -> np.ndarray:
+    """For each bag the first one that it is linked with by similar bags; all pairs are compared."""
+    n = len(bags_of)
+    size = np.array([len(bag) for bag in bags_of])
+    codes, column, times = np.unique(np.concatenate(bags_of), return_inverse=True, return_counts=True)
+    owner, common = np.repeat(np.arange(n), size), times[column] > 1
+    column, owner = (np.cumsum(times > 1) - 1)[column[common]], owner[common]
+    order = np.argsort(column, kind="stable")
+    column, owner = column[order], owner[order]
+    both = np.zeros((n, n), np.float32)
+    for low in range(0, int(column[-1]) + 1 if len(column) else 0, 1 << 14):
+        a, b = np.searchsorted(column, [low, low + (1 << 14)])
+        holds = np.zeros((n, column[b - 1] - low + 1), np.float32)
+        holds[owner[a:b], column[a:b] - low] = 1
+        both += holds @ holds.T
+    similar = both >= threshold * np.maximum(1, size[:, None] + size - both)
+    np.fill_diagonal(similar, True)
+    first = np.arange(n)
+    while (nearer := np.where(similar, first, n).min(axis=1)).tolist() != first.tolist():
+        first = nearer
+    return first
+
+
+def _compared_in_blocks(members: DataFrame, bagged: DataFrame, threshold: float) -> DataFrame:
+    """``id, leader`` linking the similar documents of each band of ``id, band, company, outside, strange``.
+
+    Each of a band's ``outside`` documents, those marked ``strange``, meets all
+    ``company`` documents of the band.  The comparisons are dealt out in blocks,
+    so a large band is the work of many tasks.
+    """
+    cells = (members
+             .withColumn("tall", F.ceil(F.col("outside") / BLOCK)).withColumn("wide", F.ceil(F.col("company") / BLOCK))
+             .withColumn("cell", F.explode(F.expr("""array_union(
+                 transform(sequence(0, tall - 1), r -> r * wide + pmod(xxhash64(id), wide)),
+                 if(strange, transform(sequence(0, wide - 1), c -> pmod(xxhash64(id), tall) * wide + c), array()))"""))))
+
+    def compare(block: pa.Table) -> pa.Table:
+        ids = block.column("id").to_numpy()
+        first = similar_in_block([np.frombuffer(v.as_buffer(), np.uint32) for v in block.column("bag")], threshold)
+        linked = first != np.arange(len(ids))
+        return pa.table({"id": ids[linked], "leader": ids[first[linked]]})
+
+    return (cells.select("id", "band", "cell").join(bagged, "id")
+            .groupBy("band", "cell").applyInArrow(compare, "id long, leader long"))
 
 
 def near_duplicate_links(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """``id, leader`` for documents of ``id, text`` that are similar, at least one link for each.
+    """``id, leader`` for documents of ``id, text``: links that join all similar ones into classes.
 
     Within a band each document is compared with one leader, so a group of n
-    copies costs n comparisons.  Those that are not similar to it go on in
-    narrower bands, which need two more equal components, with new leaders.
+    copies costs n comparisons.  Documents that are then outside the leader's
+    class are compared with everyone in the band.  Where they are many, the
+    whole band is split by further components first.
     """
     signed = kept(signature_table(docs).where("id is not null and worded"))
     same = signed.groupBy("content").agg(F.min("id").alias("original"))
     links = signed.join(same, "content").where("id <> original").select("id", F.col("original").alias("leader"))
     firsts = signed.join(same.select(F.col("original").alias("id")), "id", "left_semi")
-    members = _with_leaders(firsts.select("id", F.explode("bands").alias("band")).distinct())
+    band = F.expr(f"transform(sequence(0, {BANDS - 1}), b -> xxhash64(halves[2 * b], halves[2 * b + 1]))")
+    members = _with_leaders(firsts.select("id", F.posexplode(band).alias("slot", "band")).distinct())
     bagged = kept(_bag_table(docs, members.select("id").distinct()))
-    for split in range(SPLITS // 2 + 1):
+    for split in range(SPLITS + 1):
         pairs = members.where("id <> leader").select("id", "leader").distinct()
-        scored = kept(_overlaps(pairs, bagged))
-        links = links.union(scored.where(F.col("similarity") >= threshold).select("id", "leader"))
-        unlike = scored.where(F.col("similarity") < threshold).select("id", "leader")
-        if split == SPLITS // 2 or not unlike.limit(1).count():
+        links = links.union(_overlaps(pairs, bagged).where(F.col("similarity") >= threshold).select("id", "leader"))
+        links = kept(component_of(links).toDF("id", "leader"))
+        classes = links.toDF("node", "class")
+        placed = (members.where("company > 2").join(classes, F.col("id") == F.col("node"), "left")
+                  .select("id", "slot", "band", "company", "leader", F.coalesce("class", "id").alias("class")))
+        heads = placed.where("id = leader").select("band", F.col("class").alias("head"))
+        placed = kept(placed.join(heads, "band").withColumn("strange", F.col("class") != F.col("head")))
+        counts = placed.where("strange").groupBy("band").agg(F.count("*").alias("outside"))
+        waiting = placed.join(counts, "band")
+        crowded = F.col("outside") > (CROWD if split < SPLITS else float("inf"))
+        links = links.union(_compared_in_blocks(waiting.where(~crowded), bagged, threshold))
+        waiting = waiting.where(crowded)
+        if split == SPLITS or not waiting.limit(1).count():
             break
-        waiting = (members.join(unlike, ["id", "leader"]).select("id", "band")
-                   .join(signed.select("id", F.col("splits")[split].alias("part")), "id"))
-        members = _with_leaders(waiting.select("id", F.xxhash64("band", "part").alias("band")).distinct())
+        part = F.expr(f"halves[(2 * slot + {2 + split}) % {2 * BANDS}]")
+        members = _with_leaders(waiting.select("id", "slot", "band").join(signed.select("id", "halves"), "id")
+                                .select("id", "slot", F.xxhash64("band", part).alias("band")))
     return links
 
 
