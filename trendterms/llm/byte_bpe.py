@@ -140,7 +140,11 @@ def decode(encoded: DataFrame, vocabulary: str) -> DataFrame:
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = encoding(vocabulary)
         for batch in batches:
-            made = pa.array([tokens.decode_bytes(ids or ()) for ids in batch.column("ids").to_pylist()], pa.binary())
+            column = batch.column("ids").fill_null([])
+            ids, sizes = column.flatten().to_numpy(), column.value_lengths().to_numpy()
+            # one text's ids at a time: as Python numbers they take nine times the memory
+            made = pa.array([tokens.decode_bytes(own.tolist()) for own in np.split(ids, np.cumsum(sizes)[:-1])] if len(sizes) else [],
+                            pa.binary())
             yield pa.RecordBatch.from_arrays([*batch.columns, made], [*batch.schema.names, "decoded"])
 
     return encoded.mapInArrow(join, ", ".join(f"{c} {kind}" for c, kind in encoded.dtypes) + ", decoded binary")
