@@ -7,9 +7,11 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+import sentencepiece
+from tokenizers import Tokenizer
 from pyspark.sql import functions as F
 
-from trendterms.llm import byte_bpe, vector_codes
+from trendterms.llm import byte_bpe, token_alignment, vector_codes
 
 RANDOM = np.random.default_rng(11)
 MULTI = "byte_bpe_multi_50k.tiktoken"
@@ -108,3 +110,66 @@ def test_encoded_documents_round_trip(spark, sf001):
     made = byte_bpe.encoded_documents(spark, sf001)
     assert made.count() == texts.count()
     assert made.join(texts, "doc_id").where("decoded_sha256 <> sha").count() == 0
+
+
+def alignment_by_hand(rows, folder):
+    """Measures from the two libraries' own tokens, one pair at a time."""
+    first = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
+    first.encode_special_tokens = True
+    second = sentencepiece.SentencePieceProcessor(model_file=f"{folder}/piece_bpe_32k.model")
+    shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    byte_of = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in shown)}
+
+    def groups(text):
+        a = [(i, bytes(byte_of[c] for c in first.id_to_token(i))) for i in first.encode(" " + text, add_special_tokens=False).ids]
+        b = []
+        for i in second.encode(text):
+            piece = second.id_to_piece(i)
+            b.append((i, bytes([int(piece[3:5], 16)]) if second.is_byte(i) else piece.replace("\u2581", " ").encode()))
+        if any(b"".join(t for _, t in side) != (" " + text).encode() for side in (a, b)):
+            return []
+        made, now, at, other = [], ([], []), 0, 0
+        while a or b:
+            if at <= other:
+                i, t = a.pop(0)
+                now[0].append(i)
+                at += len(t)
+            else:
+                i, t = b.pop(0)
+                now[1].append(i)
+                other += len(t)
+            if at == other:
+                made.append(now)
+                now = ([], [])
+        return made
+
+    found = [groups(text) if text else [] for _, text, *_ in rows]
+    links = [[(a, b) for g in own for a in g[0] for b in g[1]] for own in found]
+    count = defaultdict(int)
+    for own in links:
+        for pair in set(own):
+            count[pair] += 1
+    most = defaultdict(int)
+    for (a, _), n in count.items():
+        most[a] = max(most[a], n)
+    result = []
+    for row, own, pairs in zip(rows, found, links):
+        text = ";".join(",".join(map(str, a)) + "|" + ",".join(map(str, b)) for a, b in own)
+        result.append((row[0], sum(len(a) for a, _ in own), sum(len(b) for _, b in own), len(own), len(pairs),
+                       sum(count[p] == most[p[0]] for p in pairs), sum(count[p] for p in pairs),
+                       hashlib.sha256(text.encode()).hexdigest() if own else ""))
+    return result
+
+
+def test_alignment_equals_linking_every_pair(spark, sf001, monkeypatch):
+    folder = os.environ["TOKENIZER_DIR"]
+    texts = odd_texts() + [r["text"] for r in spark.read.parquet(f"{sf001}/documents.parquet").orderBy("doc_id").limit(40).collect()]
+    texts += [texts[8]] * 5 + ["a\u2581b", "  two  spaces ", "<unk><s>"]
+    rows = [(i, t, "x", 3) for i, t in enumerate(texts)] + [(None, texts[7], None, None), (None, None, None, None), (4, texts[9], None, 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, text_id string, copies int").repartition(4)
+    expected = sorted(alignment_by_hand(rows, folder), key=str)
+    for frequent in (token_alignment.FREQUENT, 20):
+        monkeypatch.setattr(token_alignment, "FREQUENT", frequent)
+        got = token_alignment.alignment_measures(docs, f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
+        assert sorted(map(tuple, got.collect()), key=str) == expected
+    assert token_alignment.alignment_measures(docs.where("false"), f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model").collect() == []

@@ -26,7 +26,7 @@ REMEMBERED = 800_000
 _NONE = np.int64(2**62)
 
 
-def _byte_letters() -> dict[str, int]:
+def byte_letters() -> dict[str, int]:
     """The printable letter that stands for each byte in byte-level vocabularies, with the byte."""
     shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     hidden = [b for b in range(256) if b not in shown]
@@ -43,7 +43,7 @@ class MergeTable:
         merges = [m.split(" ") if isinstance(m, str) else m for m in merges]
         self.symbols = len(vocabulary) + 1
         self.of_byte = np.zeros(256, np.int64)
-        for letter, byte in _byte_letters().items():
+        for letter, byte in byte_letters().items():
             self.of_byte[byte] = vocabulary[letter]
         pair = np.array([vocabulary[a] * self.symbols + vocabulary[b] for a, b in merges], np.int64)
         order = np.argsort(pair)
