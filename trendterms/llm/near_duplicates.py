@@ -25,10 +25,8 @@ from trendterms.llm.words import CODE_BITS, by_text, mix, read_words, shingles,
 
 SHINGLE_WORDS = 5
 BANDS, ROWS = 12, 4
-#: A band with more documents than this outside its leader's class is split by two more components, at most SPLITS times.
-CROWD, SPLITS = 256, 4
-#: Documents on each side of a block of comparisons.
-BLOCK = 256
+#: Documents on each side of a block of comparisons, and their shingles, on average.
+BLOCK, BLOCK_SHINGLES = 256, 400_000
 
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
@@ -81,29 +79,29 @@ def bag_signatures(text: np.ndarray, code: np.ndarray, weight: np.ndarray, texts
 
 
 def signature_table(docs: DataFrame) -> DataFrame:
-    """``id, content, worded, halves`` of each row of ``id, text``.
+    """``id, content, size, bands`` of each row of ``id, text``.
 
-    ``content`` is a code of the whole multiset, and ``halves`` holds one code
-    for each half of each band.
+    ``content`` is a code of the whole multiset, ``size`` the number of its
+    shingles, and ``bands`` holds one code for each band of the signature.
     """
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             n = batch.num_rows
             text, code, weight = bags(batch.column("text"))
-            best = bag_signatures(text, code, weight, n, BANDS * ROWS).view(np.uint64).reshape(n, 2 * BANDS, ROWS // 2)
+            best = bag_signatures(text, code, weight, n, BANDS * ROWS).view(np.uint64).reshape(n, BANDS, ROWS)
             content = np.zeros(n, np.uint64)
             np.add.at(content, text, mix(mix(code + _GOLDEN) + weight.astype(np.uint64)))
-            half = np.zeros(best.shape[:2], np.uint64) + np.arange(2 * BANDS, dtype=np.uint64)
-            for row in range(ROWS // 2):
-                half = mix(half * _GOLDEN + best[:, :, row])
-            ends = np.arange(0, half.size + 1, 2 * BANDS, dtype=np.int32)
-            halves = pa.ListArray.from_arrays(pa.array(ends), pa.array(half.reshape(-1).view(np.int64)))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(content.view(np.int64)), pa.array(np.bincount(text, minlength=n) > 0), halves],
-                ["id", "content", "worded", "halves"])
+            band = np.zeros(best.shape[:2], np.uint64) + np.arange(BANDS, dtype=np.uint64)
+            for row in range(ROWS):
+                band = mix(band * _GOLDEN + best[:, :, row])
+            ends = np.arange(0, band.size + 1, BANDS, dtype=np.int32)
+            bands = pa.ListArray.from_arrays(pa.array(ends), pa.array(band.reshape(-1).view(np.int64)))
+            size = pa.array(np.bincount(text, weight, n).astype(np.int64))
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(content.view(np.int64)), size, bands],
+                                             ["id", "content", "size", "bands"])
 
-    return docs.mapInArrow(sign, "id long, content long, worded boolean, halves array<long>")
+    return docs.mapInArrow(sign, "id long, content long, size long, bands array<long>")
 
 
 def _bag_table(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -144,7 +142,7 @@ def _overlaps(pairs: DataFrame, bagged: DataFrame) -> DataFrame:
 
 
 def _with_leaders(rows: DataFrame) -> DataFrame:
-    """``id, slot, band, company, leader`` of the rows that share a band with others.
+    """``id, size, band, company, leader`` of the rows that share a band with others.
 
     The leader of a band is the document that has most company in all its
     bands: among copies with small changes that is the text they come from.
@@ -154,7 +152,7 @@ def _with_leaders(rows: DataFrame) -> DataFrame:
     central = members.groupBy("id").agg(F.sum("company").alias("total"))
     leaders = (members.select("id", "band").join(central, "id")
                .groupBy("band").agg(F.max(F.struct("total", -F.col("id"))).alias("first")))
-    return kept(members.join(leaders, "band").select("id", "slot", "band", "company", (-F.col("first.col2")).alias("leader")))
+    return kept(members.join(leaders, "band").select("id", "size", "band", "company", (-F.col("first.col2")).alias("leader")))
 
 
 def similar_in_block(bags_of: list[np.ndarray], threshold: float) -> np.ndarray:
@@ -181,14 +179,18 @@ def similar_in_block(bags_of: list[np.ndarray], threshold: float) -> np.ndarray:
 
 
 def _compared_in_blocks(members: DataFrame, bagged: DataFrame, threshold: float) -> DataFrame:
-    """``id, leader`` linking the similar documents of each band of ``id, band, company, outside, strange``.
+    """``id, leader`` linking the similar documents of each band of ``id, band, size, strange``.
 
-    Each of a band's ``outside`` documents, those marked ``strange``, meets all
-    ``company`` documents of the band.  The comparisons are dealt out in blocks,
-    so a large band is the work of many tasks.
+    Each document marked ``strange`` meets all others of its band.  The
+    comparisons are dealt out in blocks of bounded size, so a large band is the
+    work of many tasks.  Of bands with the same documents one is enough.
     """
-    cells = (members
-             .withColumn("tall", F.ceil(F.col("outside") / BLOCK)).withColumn("wide", F.ceil(F.col("company") / BLOCK))
+    parts = [F.ceil(F.greatest(F.sum(F.when(own, 1)) / BLOCK, F.sum(F.when(own, F.col("size"))) / BLOCK_SHINGLES))
+             for own in (F.col("strange"), F.lit(True))]
+    bands = (members.groupBy("band").agg(F.count("*").alias("n"), F.sum(F.xxhash64("id", "strange").cast("decimal(20,0)")).alias("who"),
+                                         parts[0].alias("tall"), parts[1].alias("wide"))
+             .where("tall > 0").groupBy("n", "who", "tall", "wide").agg(F.min("band").alias("band")))
+    cells = (members.join(bands.select("band", "tall", "wide"), "band")
              .withColumn("cell", F.explode(F.expr("""array_union(
                  transform(sequence(0, tall - 1), r -> r * wide + pmod(xxhash64(id), wide)),
                  if(strange, transform(sequence(0, wide - 1), c -> pmod(xxhash64(id), tall) * wide + c), array()))"""))))
@@ -208,36 +210,22 @@ def near_duplicate_links(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 
     Within a band each document is compared with one leader, so a group of n
     copies costs n comparisons.  Documents that are then outside the leader's
-    class are compared with everyone in the band.  Where they are many, the
-    whole band is split by further components first.
+    class are compared with everyone in the band.
     """
-    signed = kept(signature_table(docs).where("id is not null and worded"))
+    signed = kept(signature_table(docs).where("id is not null and size > 0"))
     same = signed.groupBy("content").agg(F.min("id").alias("original"))
     links = signed.join(same, "content").where("id <> original").select("id", F.col("original").alias("leader"))
     firsts = signed.join(same.select(F.col("original").alias("id")), "id", "left_semi")
-    band = F.expr(f"transform(sequence(0, {BANDS - 1}), b -> xxhash64(halves[2 * b], halves[2 * b + 1]))")
-    members = _with_leaders(firsts.select("id", F.posexplode(band).alias("slot", "band")).distinct())
+    members = _with_leaders(firsts.select("id", "size", F.explode("bands").alias("band")).distinct())
     bagged = kept(_bag_table(docs, members.select("id").distinct()))
-    for split in range(SPLITS + 1):
-        pairs = members.where("id <> leader").select("id", "leader").distinct()
-        links = links.union(_overlaps(pairs, bagged).where(F.col("similarity") >= threshold).select("id", "leader"))
-        links = kept(component_of(links).toDF("id", "leader"))
-        classes = links.toDF("node", "class")
-        placed = (members.where("company > 2").join(classes, F.col("id") == F.col("node"), "left")
-                  .select("id", "slot", "band", "company", "leader", F.coalesce("class", "id").alias("class")))
-        heads = placed.where("id = leader").select("band", F.col("class").alias("head"))
-        placed = kept(placed.join(heads, "band").withColumn("strange", F.col("class") != F.col("head")))
-        counts = placed.where("strange").groupBy("band").agg(F.count("*").alias("outside"))
-        waiting = placed.join(counts, "band")
-        crowded = F.col("outside") > (CROWD if split < SPLITS else float("inf"))
-        links = links.union(_compared_in_blocks(waiting.where(~crowded), bagged, threshold))
-        waiting = waiting.where(crowded)
-        if split == SPLITS or not waiting.limit(1).count():
-            break
-        part = F.expr(f"halves[(2 * slot + {2 + split}) % {2 * BANDS}]")
-        members = _with_leaders(waiting.select("id", "slot", "band").join(signed.select("id", "halves"), "id")
-                                .select("id", "slot", F.xxhash64("band", part).alias("band")))
-    return links
+    pairs = members.where("id <> leader").select("id", "leader").distinct()
+    links = links.union(_overlaps(pairs, bagged).where(F.col("similarity") >= threshold).select("id", "leader"))
+    links = kept(component_of(links).toDF("id", "leader"))
+    placed = (members.where("company > 2").join(links.toDF("node", "class"), F.col("id") == F.col("node"), "left")
+              .select("id", "size", "band", "leader", F.coalesce("class", "id").alias("class")))
+    heads = placed.where("id = leader").select("band", F.col("class").alias("head"))
+    placed = kept(placed.join(heads, "band").select("id", "size", "band", (F.col("class") != F.col("head")).alias("strange")))
+    return links.union(_compared_in_blocks(placed, bagged, threshold))
 
 
 def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
