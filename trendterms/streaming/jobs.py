@@ -15,11 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from trendterms.plans.pipeline import TermRules
 from trendterms.sinks.tables import merge_by_key, read_stored
 from trendterms.sources.posts import decode_feed, deletion_notices, record_texts
-from trendterms.streaming.engine import TickEmitter, _write_partition
-
-
-def _trigger(writer, trigger: dict | None):
-    return writer.trigger(**(trigger or {"availableNow": True}))
+from trendterms.streaming.engine import TickEmitter, _trigger, _write_partition
 
 
 def trending_emitter(rules: TermRules, out_dir: str, k: int, profile: str,
