@@ -11,6 +11,7 @@ from fixtures import post_rows, write_tables
 from trendterms.plans.context import Context
 from trendterms.sources.posts import read_posts
 from trendterms.sources.tables import POSTS_SCHEMA
+from trendterms.streaming.corrections import read_ranking_changes, start_ranking_corrections
 from trendterms.streaming.reposts import read_repost_matches, start_repost_match
 from trendterms.streaming.surges import Term, read_alerts, start_surge_alerts
 
@@ -130,3 +131,41 @@ def test_surge_alerts_from_a_stream(spark, folder):
     minute = lambda t: None if t is None else int((t - START).total_seconds() // 60)
     got = {(r["term"], minute(r["opened_at"]), minute(r["closed_at"]), r["peak_n5"]) for r in read_alerts(spark, folder + "/out").collect()}
     assert got == {(name, *a) for name in ("Nova", "ねこの騎士") for a in alerts(when[name], 640)} and got
+
+
+def changes_by_hand(rows, last):
+    """Each minute's rankings compared with those of the minute before; times in minutes, rows (posted, received, term)."""
+    def ranking(end, minute):
+        n = collections.Counter(term for posted, received, term in rows
+                                if posted is not None and end - 60 <= posted < end and received < minute)
+        return {(i + 1, term, c) for i, (term, c) in enumerate(sorted(n.items(), key=lambda x: (-x[1], x[0]))[:10])}
+
+    found = set()
+    for minute in range(1, last + 1):
+        for end in range(-100, minute + 1):
+            old, new = ranking(end, minute - 1) if end < minute else set(), ranking(end, minute)
+            found |= {(end, minute, "withdraw", *x) for x in old - new} | {(end, minute, "issue", *x) for x in new - old}
+    return found
+
+
+@pytest.mark.parametrize("cuts", [[130], [20, 21, 75, 130]])
+def test_ranking_corrections_equal_comparing_every_minute(spark, folder, cuts):
+    pick, texts = random.Random(6), {"Nova": "きょうのNova", "ねこの騎士": "ねこの騎士だよ", "BLUE SKY RUN": "きょうBLUE SKY RUN"}
+    rows = []
+    for _ in range(90):
+        received = pick.uniform(0, 125)
+        rows.append((pick.choice([received - 0.1, received - pick.uniform(0, 90), received + 1.2, None]), received, pick.choice([*texts])))
+    rows = [(None if p is None else max(p, -20.0), r, t) for p, r, t in rows] + [(1.0, 0.5, "Nova"), (None, 127.5, None)]
+    at = lambda m: None if m is None else START + dt.timedelta(minutes=m)
+    posts = [(i, at(p), at(r), 1, "u", "ja", None, texts.get(t), None, []) for i, (p, r, t) in enumerate(rows)]
+    write_tables(spark, folder, posts=post_rows(["x"]))
+    rules = Context(spark, folder).component_rules(("dictionary",))
+    begin = START
+    for number, minutes in enumerate(cuts):
+        land(spark, posts, folder + "/landing", begin, at(minutes), number)
+        begin = at(minutes)
+        start_ranking_corrections(read_posts(spark, folder + "/landing", streaming=True), rules, folder + "/out",
+                                  folder + "/checkpoint").awaitTermination()
+    minute = lambda t: int((t - START).total_seconds() // 60)
+    got = [(minute(r[0]), minute(r[1]), *r[2:]) for r in read_ranking_changes(spark, folder + "/out").collect()]
+    assert len(got) == len(set(got)) and set(got) == changes_by_hand(rows, 127)
