@@ -26,7 +26,7 @@ RULES = [
 DEPTH = 3
 #: Labelled pages that the expectation counts as, when purity is smoothed.
 PRIOR_PAGES = 2.0
-#: Sibling branches whose purities differ less than this are one branch.
+#: Sibling branches whose purities fall into the same step of this size are one branch.
 LIKENESS = 0.2
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -61,8 +61,9 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]] | None = None, rej
     """``page_id, host, path, rule, verdict, purity`` for each row of ``pages`` (``page_id, url``).
 
     ``purity`` is the smoothed share of blocked pages of the page's template,
-    which decides where no rule fits; a template without labelled pages takes
-    that of the merged branches around it, or the share of all labelled pages.
+    which decides where no rule fits.  A template with few or no labelled pages
+    leans on the nearest branch above it that has some, up to its host, and a
+    host without any on the share of all labelled pages.
     A null URL or one without ``://`` has an empty host and path.
     """
     rules = rules or RULES
@@ -73,31 +74,24 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]] | None = None, rej
               .withColumn("bad", F.when(F.col("rule").isNotNull(), F.col("rule").isin(blocked).cast("int"))))
     leaves = judged.groupBy("host", "template").agg(F.count("bad").alias("known"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad"))
     share = leaves.agg((F.sum("bad") + 1) / (F.sum("known") + 2)).first()[0] or 0.5
-
-    def purity(bad: Column, known: Column) -> Column:
-        return (bad + PRIOR_PAGES * share) / (known + PRIOR_PAGES)
-
-    nodes = (leaves.select("host", "known", "bad", "template", F.explode(F.sequence(F.lit(0), F.size("template"))).alias("depth"))
-             .withColumn("node", F.slice("template", F.lit(1), F.col("depth")))
-             .groupBy("host", "node").agg(F.sum("known").alias("known"), F.sum("bad").alias("bad")))
-    # branches below one node that are alike make one branch, which also stands for those without labels
-    merged = (nodes.where((F.size("node") > 0) & (F.col("known") > 0))
-              .withColumn("purity", purity(F.col("bad"), F.col("known")))
-              .groupBy("host", F.slice("node", F.lit(1), F.size("node") - 1).alias("parent"))
-              .agg(F.count("*").alias("branches"), F.min("purity").alias("least"), F.max("purity").alias("most"),
-                   F.sum("known").alias("branch_known"), F.sum("bad").alias("branch_bad"))
-              .where((F.col("branches") > 1) & (F.col("most") - F.col("least") < LIKENESS))
-              .select(F.col("host").alias("branch_host"), "parent", purity(F.col("branch_bad"), F.col("branch_known")).alias("branch_purity")))
-    above = (leaves.select("host", "template", F.explode(F.sequence(F.lit(0), F.size("template"))).alias("depth"))
-             .join(merged, (F.col("host") == F.col("branch_host")) & (F.slice("template", F.lit(1), F.col("depth")) == F.col("parent")))
-             .groupBy(F.col("host").alias("near_host"), F.col("template").alias("near_template"))
-             .agg(F.max_by("branch_purity", "depth").alias("near_purity")))
-    templates = (leaves.join(above, (F.col("host") == F.col("near_host")) & (F.col("template") == F.col("near_template")), "left")
-                 .select(F.col("host").alias("leaf_host"), F.col("template").alias("leaf_template"),
-                         F.when(F.col("known") > 0, purity(F.col("bad"), F.col("known")))
-                         .otherwise(F.coalesce("near_purity", F.lit(share))).alias("purity")))
+    on_way = leaves.select("host", "template", "known", "bad", F.explode(F.sequence(F.lit(0), F.size("template"))).alias("depth"))
+    on_way = on_way.withColumn("node", F.slice("template", F.lit(1), F.col("depth")))
+    nodes = (on_way.groupBy("host", "node").agg(F.sum("known").alias("known"), F.sum("bad").alias("bad")).where("known > 0")
+             .withColumn("parent", F.when(F.size("node") > 0, F.slice("node", F.lit(1), F.greatest(F.size("node") - 1, F.lit(0)))))
+             .withColumn("kind", F.floor((F.col("bad") + PRIOR_PAGES * share) / (F.col("known") + PRIOR_PAGES) / LIKENESS)))
+    # sibling branches that are alike make one branch
+    merged = nodes.groupBy("host", "parent", "kind").agg(F.sum("known").alias("branch_known"), F.sum("bad").alias("branch_bad"))
+    labelled = (nodes.alias("n").join(merged.alias("m"), (F.col("n.host") == F.col("m.host")) & F.col("n.parent").eqNullSafe(F.col("m.parent"))
+                                      & (F.col("n.kind") == F.col("m.kind")))
+                .select(F.col("n.host").alias("node_host"), F.col("n.node").alias("node_path"), "branch_known", "branch_bad"))
+    # from the host down, each node expects what holds above it until its own labels say otherwise
+    way = F.array_sort(F.collect_list(F.struct("depth", "branch_known", "branch_bad")))
+    purity = F.aggregate(way, F.lit(float(share)), lambda above, n: (n["branch_bad"] + PRIOR_PAGES * above) / (n["branch_known"] + PRIOR_PAGES))
+    templates = (on_way.join(labelled, (F.col("host") == F.col("node_host")) & (F.col("node") == F.col("node_path")))
+                 .groupBy(F.col("host").alias("leaf_host"), F.col("template").alias("leaf_template")).agg(purity.alias("purity")))
     verdict = F.when(F.coalesce(F.col("bad") == 1, F.col("purity") >= reject_from), "block").otherwise("allow")
-    return (judged.join(templates, (F.col("host") == F.col("leaf_host")) & (F.col("template") == F.col("leaf_template")))
+    return (judged.join(templates, (F.col("host") == F.col("leaf_host")) & (F.col("template") == F.col("leaf_template")), "left")
+            .withColumn("purity", F.coalesce("purity", F.lit(float(share))))
             .select("page_id", "host", "path", "rule", verdict.alias("verdict"), "purity"))
 
 
