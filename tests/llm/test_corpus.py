@@ -91,10 +91,9 @@ def test_shared_passages_are_cut_once(docs, texts):
     assert found[8].class_id == found[9].class_id == 8 and not found[8].spans
     assert [(s.start, s.end) for s in found[9].spans] == [(40, 100)]
     assert not {0, 1, 2, 3, 4, 12, 13, None} & set(found)
-    spans = docs.sparkSession.createDataFrame([(9, [(40, 100)])], "cut_id long, cut_spans array<struct<start:int,end:int>>")
-    left = {r.doc_id: r.text for r in repeated_passages.cut_spans(docs, spans).where("doc_id is not null").collect()}
+    left = {r.doc_id: r.text for r in repeated_passages.cut_repeated(docs).where("doc_id is not null").collect()}
     assert words(left[9]) == words(texts[9])[:40] + words(texts[9])[100:]
-    assert all(left[i] == t for i, t in enumerate(texts) if i != 9)
+    assert all(left[i] == t for i, t in enumerate(texts) if i not in found)
     assert repeated_passages.repeated_passages(empty(docs)).count() == 0
 
 

@@ -13,15 +13,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendterms.llm.frames import id_and_text, read_table
-from trendterms.llm.words import Words, mix, read_words, slices, without_words
+from trendterms.llm.frames import id_and_text, kept, read_table, unused_name
+from trendterms.llm.repeated_passages import without_spans
+from trendterms.llm.words import mix, read_words, slices
 
 WINDOW_WORDS = 10
 #: Benchmark text that one automaton holds; a larger benchmark takes several passes over the documents.
-AUTOMATON_CHARS = 8_000_000
+AUTOMATON_CHARS = 2_000_000
 _PAIR_BITS = np.uint64(64 - 22)
 
 
@@ -35,6 +36,13 @@ class ItemAutomaton:
 
     def __init__(self, items: list[tuple[str, np.ndarray]], window: int = WINDOW_WORDS) -> None:
         self.window = window
+        #: Items of a single word are looked up by it, as they would make every word worth streaming.
+        self.single: dict[int, set[int]] = {}
+        for number, (_, code) in enumerate(items):
+            if len(code) == 1:
+                self.single.setdefault(int(code[0]), set()).add(number)
+        self.names = [name for name, _ in items]
+        items = [(name, code if len(code) > 1 else code[:0]) for name, code in items]
         self.length, self.link, self.next = [0], [-1], [{}]
         self.shortest = min((min(len(code), window) for _, code in items if len(code)), default=0)
         self.known = np.zeros(1 << 22, bool)
@@ -43,7 +51,6 @@ class ItemAutomaton:
             last = 0
             for word in code.tolist():
                 last = self._extend(last, word)
-        self.names = [name for name, _ in items]
         self.holders: list[set[int]] = [set() for _ in self.length]
         self.whole: list[list[tuple[int, int]]] = [[] for _ in self.length]
         for number, (_, code) in enumerate(items):
@@ -92,14 +99,15 @@ class ItemAutomaton:
 
     def occurrences(self, code: np.ndarray) -> Iterator[tuple[int, int, set[int]]]:
         """Begin and end of every window that occurs in the words, with the numbers of its items."""
+        if self.single:
+            for at, word in enumerate(code.tolist()):
+                if word in self.single:
+                    yield at, at + 1, self.single[word]
         if not self.shortest or len(code) < self.shortest:
             return
-        if self.shortest == 1:
-            stretches = [(0, len(code))]
-        else:
-            on = np.diff(np.concatenate(([0], self.known[_pairs(code)].astype(np.int8), [0])))
-            stretches = [(a, b + 1) for a, b in zip(np.flatnonzero(on == 1).tolist(), np.flatnonzero(on == -1).tolist())
-                         if b + 1 - a >= self.shortest]
+        on = np.diff(np.concatenate(([0], self.known[_pairs(code)].astype(np.int8), [0])))
+        stretches = [(a, b + 1) for a, b in zip(np.flatnonzero(on == 1).tolist(), np.flatnonzero(on == -1).tolist())
+                     if b + 1 - a >= self.shortest]
         for begin, end in stretches:
             state = matched = 0
             for at, word in enumerate(code[begin:end].tolist(), begin + 1):
@@ -122,39 +130,38 @@ class ItemAutomaton:
                     short = self.short[self.link[short]]
 
 
-def benchmark_hits(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """``id, n_words, spans, items`` for each row of ``docs`` (``id, text``).
+HITS = "struct<n_words:bigint,spans:array<struct<start:int,end:int>>,items:array<string>>"
+
+
+def with_hits(docs: DataFrame, items: DataFrame, hits: str, window: int = WINDOW_WORDS) -> DataFrame:
+    """``docs`` (with ``text``) and a column ``hits``: ``n_words, spans, items``.
 
     ``spans`` are the stretches of words inside occurring windows of ``items``
-    (``id, text``), ``items`` the ids of the items that these come from, as
-    sorted strings.  Null texts have no words; items without words are skipped.
-    The items are read in blocks of bounded size, each with an automaton and a
-    pass of its own.
+    (``id, text``), ``items`` the ids of the items that these come from.  Null
+    texts have no words; items without words are skipped.  The items are read in
+    blocks of bounded size.  Each has an automaton and a pass of its own, which
+    adds to what the passes before have found in the row.
     """
     items = items.where("text is not null").select(F.col("id").cast("string").alias("id"), "text").distinct()
     size = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = size // AUTOMATON_CHARS + 1
     context = docs.sparkSession.sparkContext
-    found = None
+    docs = docs.withColumn(hits, F.lit(None).cast(HITS))
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block).collect()
         words = read_words(pa.array([r["text"] for r in rows], pa.string()))
         ends = words.first
         automaton = context.broadcast([(r["id"] or "", words.code[ends[i]:ends[i + 1]]) for i, r in enumerate(rows)])
-        one = docs.mapInArrow(_searcher(automaton, window),
-                              "id long, n_words long, spans array<struct<start:int,end:int>>, items array<string>")
-        found = one if found is None else found.union(one)
-    if blocks == 1:
-        return found
-    return found.groupBy("id").agg(
-        F.max("n_words").alias("n_words"), F.array_sort(F.flatten(F.collect_list("spans"))).alias("spans"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
+        # kept between passes, so that a task holds one automaton at a time
+        docs = (kept(docs) if block else docs).mapInArrow(_searcher(automaton, window, docs.columns), docs.schema)
+    return docs
 
 
 _built: dict[tuple[int, int], ItemAutomaton] = {}
 
 
-def _searcher(block, window: int):
+def _searcher(block, window: int, columns: list[str]):
+    """Marks the hits of one block's items; the last column holds those of earlier blocks."""
     key = (block._jbroadcast.id(), window)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,40 +170,53 @@ def _searcher(block, window: int):
             _built[key] = ItemAutomaton(block.value, window)
         automaton = _built[key]
         for batch in slices(batches, "text"):
-            words = read_words(batch.column("text"))
-            spans, names = [], []
-            for begin, end in zip(words.first[:-1].tolist(), words.first[1:].tolist()):
-                own: list[dict[str, int]] = []
-                items: set[int] = set()
+            words, rows = read_words(batch.column("text")), []
+            earlier = batch.column(len(columns) - 1)
+            earlier = [None] * batch.num_rows if earlier.null_count == batch.num_rows else earlier.to_pylist()
+            for begin, end, before in zip(words.first[:-1].tolist(), words.first[1:].tolist(), earlier):
+                spans = [(s["start"], s["end"]) for s in before["spans"]] if before else []
+                names = set(before["items"]) if before else set()
                 for a, b, holders in automaton.occurrences(words.code[begin:end]):
-                    items |= holders
-                    while own and a <= own[-1]["end"]:
-                        a = min(a, own.pop()["start"])
-                    own.append({"start": a, "end": b})
-                spans.append(own)
-                names.append(sorted({automaton.names[i] for i in items}))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(words.counts, pa.int64()),
-                 pa.array(spans, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))),
-                 pa.array(names, pa.list_(pa.string()))], ["id", "n_words", "spans", "items"])
+                    names.update(automaton.names[i] for i in holders)
+                    if spans and spans[-1][0] <= a <= spans[-1][1]:
+                        a, b = spans[-1][0], max(b, spans.pop()[1])
+                    spans.append((a, b))
+                rows.append({"n_words": end - begin, "spans": _joined(spans), "items": sorted(names)})
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(rows, batch.schema.types[-1])], columns)
 
     return search
 
 
+def _joined(spans: list[tuple[int, int]]) -> list[dict[str, int]]:
+    """The spans in order, those that touch as one."""
+    made: list[dict[str, int]] = []
+    for start, end in sorted(spans):
+        if made and start <= made[-1]["end"]:
+            made[-1]["end"] = max(end, made[-1]["end"])
+        else:
+            made.append({"start": start, "end": end})
+    return made
+
+
+def _hit_words(hits: str) -> Column:
+    return F.aggregate(F.col(hits)["spans"], F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+
+
 def contamination_report(docs: DataFrame, items: DataFrame) -> DataFrame:
     """How much of each document stands in a benchmark, and in which items.
 
     ``docs`` has ``doc_id, text``, ``items`` has ``item_id, text``.  One row for
-    each row of ``docs``; ``items_sha256`` is the digest of the comma-joined ids.
+    each row of ``docs``, also where ids repeat or are null; ``items_sha256`` is
+    the digest of the comma-joined ids.
     """
-    found = benchmark_hits(id_and_text(docs), id_and_text(items, "item_id"))
-    # spans of different blocks may overlap: count each word from where earlier spans have ended
-    hit = F.aggregate("spans", F.struct(F.lit(0).cast("long").alias("n"), F.lit(0).alias("upto")), lambda done, s: F.struct(
-        (done["n"] + F.greatest(F.lit(0), s["end"] - F.greatest(s["start"], done["upto"]))).alias("n"),
-        F.greatest(done["upto"], s["end"]).alias("upto")), lambda done: done["n"])
+    found = with_hits(id_and_text(docs), _items(items), "hits")
     return found.select(
-        F.col("id").alias("doc_id"), "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
-        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.size("spans") > 0).alias("contaminated"))
+        F.col("id").alias("doc_id"), "hits.n_words", _hit_words("hits").alias("n_hit"), F.size("hits.items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("hits.items", ","), 256).alias("items_sha256"), (F.size("hits.spans") > 0).alias("contaminated"))
+
+
+def _items(items: DataFrame) -> DataFrame:
+    return items.select(F.col("item_id").alias("id"), "text")
 
 
 def decontaminate(docs: DataFrame, items: DataFrame, max_coverage: float = 0.5) -> DataFrame:
@@ -206,39 +226,10 @@ def decontaminate(docs: DataFrame, items: DataFrame, max_coverage: float = 0.5)
     ``item_id, text``.  A document of which more than ``max_coverage`` stands in
     the benchmark is left out as a whole.  Null texts stay.
     """
-    columns = docs.columns
-    place = columns.index("text")
-    rows = items.where("text is not null").select(F.col("item_id").cast("string").alias("id"), "text").distinct()
-    blocks = (rows.agg(F.sum(F.length("text"))).first()[0] or 0) // AUTOMATON_CHARS + 1
-    context = docs.sparkSession.sparkContext
-    for block in range(blocks):
-        texts = [r["text"] for r in rows.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block).collect()]
-        words = read_words(pa.array(texts, pa.string()))
-        codes = [("", words.code[a:b]) for a, b in zip(words.first[:-1], words.first[1:])]
-        docs = docs.mapInArrow(_remover(context.broadcast(codes), place, columns, max_coverage), docs.schema)
-    return docs
-
-
-def _remover(block, place: int, columns: list[str], max_coverage: float):
-    key = (block._jbroadcast.id(), WINDOW_WORDS)
-
-    def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if key not in _built:
-            _built.clear()
-            _built[key] = ItemAutomaton(block.value)
-        automaton = _built[key]
-        for batch in slices(batches, columns[place]):
-            words: Words = read_words(batch.column(place))
-            cut = np.zeros(len(words.code), bool)
-            for begin, end in zip(words.first[:-1].tolist(), words.first[1:].tolist()):
-                for a, b, _ in automaton.occurrences(words.code[begin:end]):
-                    cut[begin + a:begin + b] = True
-            share = np.diff(np.append(0, np.cumsum(cut))[words.first]) / np.maximum(1, words.counts)
-            texts = without_words(batch.column(place), words, cut) if cut.any() else batch.column(place)
-            whole = pa.RecordBatch.from_arrays([texts if i == place else batch.column(i) for i in range(len(columns))], columns)
-            yield whole.filter(pa.array(share <= max_coverage))
-
-    return remove
+    hits, spans = unused_name(docs, "hits"), unused_name(docs, "spans")
+    found = with_hits(docs, _items(items), hits)
+    clean = found.where(_hit_words(hits) <= F.col(hits)["n_words"] * max_coverage)
+    return without_spans(clean.withColumn(spans, F.col(hits)["spans"]).drop(hits), "text", spans)
 
 
 def benchmark_contamination(spark, folder: str) -> DataFrame:

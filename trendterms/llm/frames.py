@@ -27,3 +27,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def id_and_text(frame: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Only the id and the text, under the names ``id`` and ``text``."""
     return frame.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
+
+
+def unused_name(frame: DataFrame, name: str) -> str:
+    """``name``, or something like it if the frame has such a column."""
+    taken = {c.lower() for c in frame.columns}
+    while name.lower() in taken:
+        name = "_" + name
+    return name

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendterms.llm.components import component_of
-from trendterms.llm.frames import id_and_text, kept, read_table
+from trendterms.llm.frames import id_and_text, kept, read_table, unused_name
 from trendterms.llm.words import CODE_BITS, by_text, mix, read_words, shingles, slices
 
 SHINGLE_WORDS = 5
@@ -243,6 +243,13 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
             .select(F.col("id").alias("doc_id"), F.coalesce("component", "id").alias("class_id")))
 
 
+def one_of_each_group(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """``docs`` with only the smallest id of each group of near-duplicates; rows with a null id stay."""
+    surplus = unused_name(docs, "surplus")
+    others = near_duplicate_groups(docs, id_column, text_column).where("class_id <> doc_id").select(F.col("doc_id").alias(surplus))
+    return docs.join(others, F.col(id_column) == F.col(surplus), "left_anti")
+
+
 def document_groups(spark, folder: str) -> DataFrame:
     """Near-duplicate classes of the whole ``documents`` table."""
     return near_duplicate_groups(read_table(spark, folder, "documents"))
