@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from trendterms.llm.decontamination import decontaminate
 from trendterms.llm.frames import read_table
-from trendterms.llm.near_duplicates import near_duplicate_groups
+from trendterms.llm.near_duplicates import one_of_each_group
 from trendterms.llm.packing import pack
 from trendterms.llm.quality import keep_good
-from trendterms.llm.repeated_passages import cut_spans, repeated_passages
+from trendterms.llm.repeated_passages import cut_repeated
 from trendterms.session import run_folder
 
 def _measured(docs: DataFrame) -> DataFrame:
@@ -30,16 +30,12 @@ def quality_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def near_duplicate_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-duplicates; rows with a null id stay."""
-    surplus = (near_duplicate_groups(docs).where("class_id <> doc_id")
-               .select(F.col("doc_id").alias("surplus_id")))
-    return docs.join(surplus, F.col("doc_id") == F.col("surplus_id"), "left_anti")
+    return one_of_each_group(docs)
 
 
 def repeated_passage_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages that a document of a smaller id has; those that lose all words go."""
-    spans = (repeated_passages(docs).where(F.size("spans") > 0)
-             .select(F.col("doc_id").alias("cut_id"), F.col("spans").alias("cut_spans")))
-    return _measured(cut_spans(docs, spans)).where(F.col("text").isNull() | F.col("text").rlike(r"[\p{L}\p{N}]"))
+    return _measured(cut_repeated(docs)).where(F.col("text").isNull() | F.col("text").rlike(r"[\p{L}\p{N}]"))
 
 
 def decontamination_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
