@@ -10,6 +10,7 @@ which are encoded each by itself.  Decoding joins the bytes of the tokens.
 from __future__ import annotations
 
 import base64
+import json
 import os
 from collections.abc import Iterator
 
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 
 from trendterms.llm.frames import id_and_text, read_table
 from trendterms.llm.pretokens import tokenizer_file
+from trendterms.llm.token_counts import byte_letters
 from trendterms.llm.words import slices
 
 #: How the vocabularies split text before merging.
@@ -44,6 +46,23 @@ def encoding(path: str) -> tiktoken.Encoding:
     return _encodings[path]
 
 
+def library_encoding(path: str) -> tuple[tiktoken.Encoding, np.ndarray]:
+    """The vocabulary of a byte-level ``.json`` file, and its own id for each id that the encoding gives.
+
+    Merges are numbered in their order; special tokens come last.
+    """
+    with open(path, encoding="utf-8") as file:
+        parts = json.load(file)
+    of_letter, ids = byte_letters(), parts["model"]["vocab"]
+    merges = (m.split(" ") if isinstance(m, str) else m for m in parts["model"]["merges"])
+    tokens = [*of_letter, *(a + b for a, b in merges)]
+    ranks = {bytes(map(of_letter.__getitem__, token)): rank for rank, token in enumerate(tokens)}
+    special = [(t["content"], t["id"]) for t in parts.get("added_tokens", ())]
+    made = tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks,
+                             special_tokens={text: len(tokens) + i for i, (text, _) in enumerate(special)})
+    return made, np.array([*map(ids.__getitem__, tokens), *(i for _, i in special)], np.uint32)
+
+
 def id_lists(ids: list[list[int]]) -> pa.Array:
     ends = np.append(0, np.cumsum([len(i) for i in ids], dtype=np.int64)).astype(np.int32)
     flat = np.fromiter((i for own in ids for i in own), np.int32, int(ends[-1]))

@@ -15,46 +15,27 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
+from trendterms.llm.byte_bpe import library_encoding
 from trendterms.llm.cutting_stock import filling_patterns
 from trendterms.llm.frames import id_and_text, kept, read_table
-from trendterms.llm.pretokens import pieces, spelled, tokenizer_file
+from trendterms.llm.pretokens import tokenizer_file
 from trendterms.llm.words import slices
 
-#: Distinct pieces of text whose token ids a worker remembers.
-REMEMBERED = 1_000_000
 END_ID = 0
 
-_tokenizers: dict[str, tuple[Tokenizer, dict[str, bytes]]] = {}
+_encodings: dict[str, tuple[tiktoken.Encoding, np.ndarray]] = {}
 
 
 def encode_texts(texts: list[str | None], path: str) -> list[bytes]:
     """Token ids of whole texts as little-endian 32-bit numbers, without added tokens."""
-    if path not in _tokenizers:
-        _tokenizers[path] = Tokenizer.from_file(path), {}
-    tokenizer, seen = _tokenizers[path]
-    cut = [pieces(text or "") for text in texts]
-    if len(seen) > REMEMBERED:
-        seen.clear()
-    new = set().union(*cut).difference(seen)
-    # pieces that begin with white space keep their tokens side by side, so that many make one call
-    alone = [name for name in new if name[0] == " "]
-    seen.update(zip(alone, (np.array(e.ids, "<u4").tobytes() for e in
-                            tokenizer.encode_batch(list(map(spelled, alone)), add_special_tokens=False))))
-    joined = list(new.difference(alone))
-    for begin in range(0, len(joined), 5_000):
-        some = joined[begin:begin + 5_000]
-        parts = list(map(spelled, some))
-        encoded = tokenizer.encode("".join(parts), add_special_tokens=False)
-        starts = np.fromiter((a for a, _ in encoded.offsets), np.int64, len(encoded))
-        ends = np.cumsum([len(part) for part in parts])
-        cuts = (4 * np.searchsorted(starts, ends)).tolist()
-        ids = np.array(encoded.ids, "<u4").tobytes()
-        seen.update(zip(some, (ids[i:j] for i, j in zip([0, *cuts], cuts))))
-    return [b"".join(map(seen.__getitem__, own)) for own in cut]
+    if path not in _encodings:
+        _encodings[path] = library_encoding(path)
+    tokens, own_id = _encodings[path]
+    return [own_id[tokens.encode_to_numpy(text or "", allowed_special="all")].astype("<u4").tobytes() for text in texts]
 
 
 def token_pieces(docs: DataFrame, path: str, capacity: int) -> DataFrame:

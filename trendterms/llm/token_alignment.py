@@ -9,21 +9,18 @@ text are joined to all documents that have it.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
-import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendterms.llm.byte_bpe import SPLIT
+from trendterms.llm.byte_bpe import library_encoding
 from trendterms.llm.frames import read_table
 from trendterms.llm.pretokens import tokenizer_file
-from trendterms.llm.token_counts import byte_letters
 from trendterms.llm.words import slices
 from trendterms.session import run_folder
 
@@ -48,18 +45,11 @@ class Vocabulary:
 
 def byte_level_vocabulary(path: str) -> Vocabulary:
     """A byte-level BPE file (``.json``); texts get a space in front."""
-    with open(path, encoding="utf-8") as file:
-        model = json.load(file)["model"]
-    of_letter = byte_letters()
-    ids, merges = model["vocab"], [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
-    letters = [*of_letter, *(a + b for a, b in merges)]
-    spelled = [bytes(map(of_letter.__getitem__, token)) for token in letters]
-    own_id = np.array([ids[token] for token in letters])
-    ranks = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks={b: i for i, b in enumerate(spelled)}, special_tokens={})
-    token_bytes = [b""] * (max(ids.values()) + 1)
-    for i, b in zip(own_id.tolist(), spelled):
-        token_bytes[i] = b
-    return Vocabulary(lambda texts: [own_id[ranks.encode_ordinary(" " + text)] for text in texts], token_bytes)
+    tokens, own_id = library_encoding(path)
+    token_bytes = [b""] * (int(own_id.max()) + 1)
+    for spelled in tokens.token_byte_values():
+        token_bytes[own_id[tokens.encode_single_token(spelled)]] = spelled
+    return Vocabulary(lambda texts: [own_id[tokens.encode_ordinary(" " + text)].astype(np.int64) for text in texts], token_bytes)
 
 
 def piece_vocabulary(path: str) -> Vocabulary:
