@@ -13,11 +13,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendterms.llm.frames import id_and_text, kept, read_table, unused_name
-from trendterms.llm.repeated_passages import without_spans
+from trendterms.llm.repeated_passages import span_cutter
 from trendterms.llm.words import mix, read_words, slices
 
 WINDOW_WORDS = 10
@@ -133,8 +133,8 @@ class ItemAutomaton:
 HITS = "struct<n_words:bigint,spans:array<struct<start:int,end:int>>,items:array<string>>"
 
 
-def with_hits(docs: DataFrame, items: DataFrame, hits: str, window: int = WINDOW_WORDS) -> DataFrame:
-    """``docs`` (with ``text``) and a column ``hits``: ``n_words, spans, items``.
+def hit_search(docs: DataFrame, items: DataFrame, hits: str, window: int = WINDOW_WORDS):
+    """``docs`` (with ``text``) and a function over its batches that fills the last column, ``hits``: ``n_words, spans, items``.
 
     ``spans`` are the stretches of words inside occurring windows of ``items``
     (``id, text``), ``items`` the ids of the items that these come from.  Null
@@ -152,9 +152,11 @@ def with_hits(docs: DataFrame, items: DataFrame, hits: str, window: int = WINDOW
         words = read_words(pa.array([r["text"] for r in rows], pa.string()))
         ends = words.first
         automaton = context.broadcast([(r["id"] or "", words.code[ends[i]:ends[i + 1]]) for i, r in enumerate(rows)])
+        search = _searcher(automaton, window, docs.columns)
+        if block == blocks - 1:
+            return docs, search
         # kept between passes, so that a task holds one automaton at a time
-        docs = (kept(docs) if block else docs).mapInArrow(_searcher(automaton, window, docs.columns), docs.schema)
-    return docs
+        docs = kept(docs.mapInArrow(search, docs.schema))
 
 
 _built: dict[tuple[int, int], ItemAutomaton] = {}
@@ -198,10 +200,6 @@ def _joined(spans: list[tuple[int, int]]) -> list[dict[str, int]]:
     return made
 
 
-def _hit_words(hits: str) -> Column:
-    return F.aggregate(F.col(hits)["spans"], F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
-
-
 def contamination_report(docs: DataFrame, items: DataFrame) -> DataFrame:
     """How much of each document stands in a benchmark, and in which items.
 
@@ -209,9 +207,10 @@ def contamination_report(docs: DataFrame, items: DataFrame) -> DataFrame:
     each row of ``docs``, also where ids repeat or are null; ``items_sha256`` is
     the digest of the comma-joined ids.
     """
-    found = with_hits(id_and_text(docs), _items(items), "hits")
-    return found.select(
-        F.col("id").alias("doc_id"), "hits.n_words", _hit_words("hits").alias("n_hit"), F.size("hits.items").cast("long").alias("n_items"),
+    rows, search = hit_search(id_and_text(docs), _items(items), "hits")
+    n_hit = F.aggregate("hits.spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return rows.mapInArrow(search, rows.schema).select(
+        F.col("id").alias("doc_id"), "hits.n_words", n_hit.alias("n_hit"), F.size("hits.items").cast("long").alias("n_items"),
         F.sha2(F.array_join("hits.items", ","), 256).alias("items_sha256"), (F.size("hits.spans") > 0).alias("contaminated"))
 
 
@@ -226,10 +225,23 @@ def decontaminate(docs: DataFrame, items: DataFrame, max_coverage: float = 0.5)
     ``item_id, text``.  A document of which more than ``max_coverage`` stands in
     the benchmark is left out as a whole.  Null texts stay.
     """
-    hits, spans = unused_name(docs, "hits"), unused_name(docs, "spans")
-    found = with_hits(docs, _items(items), hits)
-    clean = found.where(_hit_words(hits) <= F.col(hits)["n_words"] * max_coverage)
-    return without_spans(clean.withColumn(spans, F.col(hits)["spans"]).drop(hits), "text", spans)
+    hits, columns = unused_name(docs, "hits"), docs.columns
+    rows, search = hit_search(docs, _items(items), hits)
+    cut = span_cutter(columns, "text", hits)
+
+    def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return cut(_mostly_own(search(batches), max_coverage))
+
+    return rows.mapInArrow(remove, docs.schema)
+
+
+def _mostly_own(batches: Iterator[pa.RecordBatch], max_coverage: float) -> Iterator[pa.RecordBatch]:
+    """Rows of which no more than ``max_coverage`` was hit; the last column holds only the spans then."""
+    for batch in batches:
+        found = batch.columns[-1].to_pylist()
+        keep = [sum(s["end"] - s["start"] for s in row["spans"]) <= max_coverage * row["n_words"] for row in found]
+        spans = pa.array([row["spans"] for row in found], batch.schema.types[-1].field("spans").type)
+        yield pa.RecordBatch.from_arrays([*batch.columns[:-1], spans], batch.schema.names).filter(pa.array(keep, pa.bool_()))
 
 
 def benchmark_contamination(spark, folder: str) -> DataFrame:

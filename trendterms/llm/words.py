@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text that a task works on at once; a longer text is a slice of its own.
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 1_000_000
 #: Texts in a slice; their numbers stand above the codes in ``by_text``.
 SLICE_TEXTS = 1 << 20
 CODE_BITS = np.uint64(44)
