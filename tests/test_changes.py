@@ -123,3 +123,54 @@ def test_deleted_posts(spark):
     records = spark.createDataFrame(rows, FEED_RECORDS_SCHEMA)
     kept = without_deleted(decode_feed(records)[0], deletion_notices(records))
     assert [r["post_id"] for r in kept.collect()] == [3]
+
+
+def test_episode_posts(spark, sf001):
+    ctx = Context(spark, sf001)
+    posts = ctx.posts().where("text is not null").selectExpr("post_id", "received_at as ts", "user_id", "text")
+    seen = ctx.component_rules(("dictionary",)).terms(posts, keep=("post_id", "ts", "user_id", "text")).collect()
+    want = {}
+    for e in changes.trend_episodes(spark, sf001).collect():
+        for r in seen:
+            if r["term"] == e["term"] and e["first_window_end"] - 60 * MIN <= r["ts"] < e["last_window_end"]:
+                n, first = want.get((e["term"], e["first_window_end"], r["post_id"]), (0, None))
+                mine = (r["ts"], r["user_id"], r["text"])
+                want[e["term"], e["first_window_end"], r["post_id"]] = (n + 1, mine if first is None else min(first, mine))
+    got = changes.episode_posts(spark, sf001).collect()
+    assert want and len(got) == len(want) and {tuple(r[:3]): (r["n"], tuple(r[4:])) for r in got} == want
+
+
+def test_term_breakdown(spark):
+    times = [BASE, BASE + dt.timedelta(days=1)]
+    rows = [(t, times[d], u, lang, source) for t in "ab" for d in (0, 1) for u in (1, 2, 2) for lang in ("ja", None) for source in ("x", None, "x")]
+    rows = rows[:50]
+    want = collections.defaultdict(lambda: [0, set()])
+    for t, ts, user, lang, source in rows:
+        for keep in range(8):
+            own = [v if keep >> i & 1 else None for i, v in enumerate((ts.date(), lang, source))]
+            group = want[(t, *own, *(not keep >> i & 1 for i in range(3)))]
+            group[0] += 1
+            group[1].add(user)
+    table = spark.createDataFrame(rows, "term string, ts timestamp, user_id long, lang string, source string")
+    got = changes.breakdown(table).collect()
+    assert {tuple(r[:7]): (r["n"], r["n_users"]) for r in got} == {k: (n, len(u)) for k, (n, u) in want.items()} and len(got) == len(want)
+
+
+def test_new_dictionary_lines_are_used(spark, folder):
+    from fixtures import dict_lines
+    from trendterms.sources.tables import DICT_LINES_SCHEMA
+    write_tables(spark, folder, posts=post_rows(["ねこの騎士とあたらしい作品"]))
+    terms = lambda: {r["term"] for r in Context(spark, folder).terms(("dictionary",)).collect()}
+    assert terms() == {"ねこの騎士"}
+    spark.createDataFrame(dict_lines("new.txt", [("あたらしい作品", "あたらしい作品", "", "カスタム名詞")]), DICT_LINES_SCHEMA) \
+        .write.mode("append").parquet(folder + "/dict_lines.parquet")
+    assert terms() == {"ねこの騎士", "あたらしい作品"}
+
+
+def test_excluded_terms_and_term_classes(spark, folder):
+    from trendterms.plans import tokens
+    write_tables(spark, folder, posts=post_rows(["ねこの騎士のアニメと国際", "星空カフェ劇場版の関西"]))
+    assert {tuple(r) for r in tokens.exclusion_terms(spark, folder).collect()} == {("除外", "アニメ", 1), ("除外名詞", "星空カフェ劇場版", 1)}
+    classes = {("カスタム名詞", 1, 1), ("一般", 1, 1), ("固有名詞", 1, 1)}
+    assert {tuple(r) for r in tokens.term_class(spark, folder).collect()} == {("dictionary", "カスタム名詞", 1, 1)} | {
+        (profile, *c) for profile in ("nouns", "nouns_with_english") for c in classes}

@@ -39,6 +39,54 @@ def episodes(ranked: DataFrame) -> DataFrame:
                     F.col("peak.n").alias("peak_n"), F.timestamp_micros(-F.col("peak.neg_us")).alias("peak_window_end")))
 
 
+def episode_posts(spark: SparkSession, root: str) -> DataFrame:
+    """The posts behind each trend episode: those with its term in any window of the episode."""
+    ctx = Context(spark, root)
+    posts = ctx.posts().where(F.col("text").isNotNull()).select("post_id", F.col("received_at").alias("ts"), "text", "user_id")
+    terms = ctx.component_rules(("dictionary",)).terms(posts, keep=("post_id", "ts", "user_id", "text"))
+    return posts_within(terms, trend_episodes(spark, root))
+
+
+def posts_within(terms: DataFrame, found: DataFrame) -> DataFrame:
+    """Rows (term, first_window_end, post_id, n, ts, user_id, text) of the terms that occur in the time of an episode.
+
+    Episodes and occurrences meet by term and hour, so a term's occurrences
+    are compared only with episodes of their own hours.
+    """
+    begin = F.col("first_window_end") - F.expr("interval 60 minutes")
+    hours = F.sequence(F.date_trunc("hour", begin), F.date_trunc("hour", "last_window_end"), F.expr("interval 1 hour"))
+    spans = found.select("term", "first_window_end", "last_window_end", begin.alias("begin"), F.explode(hours).alias("hour"))
+    met = (terms.withColumn("hour", F.date_trunc("hour", "ts")).join(spans, ["term", "hour"])
+           .where((F.col("ts") >= F.col("begin")) & (F.col("ts") < F.col("last_window_end"))))
+    return (met.groupBy("term", "first_window_end", "post_id")
+            .agg(F.count("*").alias("n"), F.min(F.struct("ts", "user_id", "text")).alias("first"))
+            .select("term", "first_window_end", "post_id", "n", "first.ts", "first.user_id", "first.text"))
+
+
+def term_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    """Occurrences and accounts of each term by day, language and posting client, with all subtotals."""
+    ctx = Context(spark, root)
+    posts = ctx.posts().where(F.col("text").isNotNull()).select(F.col("received_at").alias("ts"), "text", "user_id", "lang", "source")
+    return breakdown(ctx.component_rules(("dictionary",)).terms(posts, keep=("ts", "user_id", "lang", "source")))
+
+
+def breakdown(terms: DataFrame) -> DataFrame:
+    """All groupings of (term, ts, user_id, lang, source) by day, lang and source.
+
+    ``all_days``, ``all_langs`` and ``all_sources`` tell a subtotal from a missing
+    value.  Occurrences are first counted per account, which then is one
+    row in each grouping.
+    """
+    by = ("day", "lang", "source")
+    sets = [[c for i, c in enumerate(by) if chosen >> i & 1] for chosen in range(8)]
+    per_user = terms.groupBy("term", F.to_date("ts").alias("day"), "lang", "source", "user_id").agg(F.count("*").alias("n"))
+    totals = [F.grouping(c).cast("boolean").alias(name) for c, name in zip(by, ("all_days", "all_langs", "all_sources"))]
+    grouped = (per_user.groupingSets([["term", "user_id", *s] for s in sets], "term", "user_id", *by)
+               .agg(F.sum("n").alias("n"), *totals))
+    return (grouped.groupBy("term", *by, "all_days", "all_langs", "all_sources")
+            .agg(F.sum("n").alias("n"), F.count("*").alias("n_users")))
+
+
 def dictionary_switch_impact(spark: SparkSession, root: str, current: str = "anime_2026_q1.txt",
                              following: str = "anime_2026_q2.txt") -> DataFrame:
     """Daily term counts that would differ if the ``following`` dictionary file replaced the ``current`` one."""

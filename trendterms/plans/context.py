@@ -1,8 +1,9 @@
 """Shared, memoized pieces of the jobs over one table folder.
 
 Building a tokenizer compiles patterns from the dictionary and lexicon, which
-every job of the same session and folder reuses.  The range of minutes is
-found anew for each job, because posts keep arriving.
+every job of the same session and folder reuses while the files of these
+tables stay the same.  The range of minutes is found anew for each job, because
+posts keep arriving.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from trendterms.plans.pipeline import TermRules
 from trendterms.sources.dictionary import dictionary_for_file, dictionary_scan
 from trendterms.sources.posts import post_source
 from trendterms.sources.settings import Settings, load_all_settings, load_settings
-from trendterms.sources.tables import Tables
+from trendterms.sources.tables import Tables, read_table
 
 _MEMO: dict = {}
 
@@ -35,9 +36,15 @@ class Context:
         self.spark = spark
         self.root = root
         self.tables = Tables(spark, root)
-        self._key = (spark.sparkContext.applicationId, root)
+        self._files: dict[str, tuple] = {}
         self._ticks: TickRange | None = None
 
+    def _key(self, *names: str) -> tuple:
+        """What memoized pieces of the named tables are kept under: the session and the tables' files."""
+        for name in set(names).difference(self._files):
+            self._files[name] = tuple(sorted(read_table(self.spark, self.root, name).inputFiles()))
+        return (self.spark.sparkContext.applicationId, self.root, *map(self._files.get, names))
+
     # -- inputs -------------------------------------------------------------
 
     def posts(self) -> DataFrame:
@@ -48,11 +55,11 @@ class Context:
         return post_source(self.posts())[0]
 
     def settings(self, config: str = "default") -> Settings:
-        return _memo(self._key + ("settings", config),
+        return _memo(self._key("app_properties") + ("settings", config),
                      lambda: load_settings(self.tables.app_properties(), config))
 
     def all_settings(self) -> list[Settings]:
-        return _memo(self._key + ("all_settings",), lambda: load_all_settings(self.tables.app_properties()))
+        return _memo(self._key("app_properties") + ("all_settings",), lambda: load_all_settings(self.tables.app_properties()))
 
     def dictionary(self, file_name: str | None = "*") -> DataFrame:
         """All files (``"*"``), one named file, or an empty dictionary (None)."""
@@ -61,11 +68,11 @@ class Context:
         return dictionary_for_file(self.tables.dict_lines(), file_name)
 
     def general_pass(self, split_compounds: bool = True) -> tuple[str, int]:
-        return _memo(self._key + ("general", split_compounds),
+        return _memo(self._key("lexicon") + ("general", split_compounds),
                      lambda: TokenizerModel.general_pass(self.tables.lexicon(), split_compounds))
 
     def tokenizer(self, file_name: str | None = "*", split_compounds: bool = True) -> TokenizerModel:
-        return _memo(self._key + ("tokenizer", file_name, split_compounds),
+        return _memo(self._key("dict_lines", "lexicon") + ("tokenizer", file_name, split_compounds),
                      lambda: TokenizerModel.build(self.dictionary(file_name), self.tables.lexicon(), split_compounds,
                                                   lambda: self.general_pass(split_compounds)))
 

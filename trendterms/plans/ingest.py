@@ -22,8 +22,10 @@ KEYWORD_CONFIG = "season_watch"     # the settings file whose keywords the keywo
 
 
 def post_source(spark: SparkSession, root: str) -> DataFrame:
-    """Landed posts as the post stream; null-text rows are left out (see ``post_quarantine``)."""
-    return Context(spark, root).stream()
+    """Landed posts as the post stream; those without text go to a new folder, with post_id and received_at."""
+    good, bad = ps.post_source(Context(spark, root).posts())
+    bad.write.parquet(run_folder(spark, "posts") + "/quarantine")
+    return good
 
 
 def post_quarantine(spark: SparkSession, root: str) -> DataFrame:
@@ -31,8 +33,10 @@ def post_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feed_decode(spark: SparkSession, root: str) -> DataFrame:
-    """Queue records decoded into posts, one per post_id."""
-    return ps.decode_feed(Context(spark, root).tables.feed_records())[0]
+    """Queue records decoded into posts, one per post_id; others go to a new folder, with partition, offset and value."""
+    good, bad = ps.decode_feed(Context(spark, root).tables.feed_records())
+    bad.write.parquet(run_folder(spark, "feed") + "/quarantine")
+    return good
 
 
 def feed_quarantine(spark: SparkSession, root: str) -> DataFrame:
