@@ -156,6 +156,14 @@ def test_term_breakdown(spark):
     assert {tuple(r[:7]): (r["n"], r["n_users"]) for r in got} == {k: (n, len(u)) for k, (n, u) in want.items()} and len(got) == len(want)
 
 
+def test_term_breakdown_adds_up(spark, sf001):
+    rows = changes.term_breakdown(spark, sf001)
+    days = {(r["day"], r["term"]): r["n"] for r in rows.where("not all_days and all_langs and all_sources").collect()}
+    assert days == {(r["day"], r["term"]): r["n"] for r in trending.daily_term_counts(spark, sf001).where("profile = 'dictionary'").collect()}
+    sums = rows.groupBy("all_days", "all_langs", "all_sources").agg({"n": "sum"}).collect()
+    assert len(sums) == 8 and len({r[3] for r in sums}) == 1
+
+
 def test_new_dictionary_lines_are_used(spark, folder):
     from fixtures import dict_lines
     from trendterms.sources.tables import DICT_LINES_SCHEMA

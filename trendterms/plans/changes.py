@@ -66,8 +66,9 @@ def posts_within(terms: DataFrame, found: DataFrame) -> DataFrame:
 def term_breakdown(spark: SparkSession, root: str) -> DataFrame:
     """Occurrences and accounts of each term by day, language and posting client, with all subtotals."""
     ctx = Context(spark, root)
-    posts = ctx.posts().where(F.col("text").isNotNull()).select(F.col("received_at").alias("ts"), "text", "user_id", "lang", "source")
-    return breakdown(ctx.component_rules(("dictionary",)).terms(posts, keep=("ts", "user_id", "lang", "source")))
+    posts = ctx.posts().where(F.col("text").isNotNull()).select(F.col("received_at").alias("ts"), "text", "user_id", "lang", F.col("source").alias("client"))
+    terms = ctx.component_rules(("dictionary",)).terms(posts, keep=("ts", "user_id", "lang", "client"))
+    return breakdown(terms.withColumnRenamed("client", "source"))
 
 
 def breakdown(terms: DataFrame) -> DataFrame:
