@@ -104,6 +104,13 @@ def compound_split(lexicon: DataFrame, kanji_min: int = 3, other_min: int = 8) -
             .where(F.col("n_parts").isNotNull()))
 
 
+def usable_surfaces(lexicon: DataFrame, split_compounds: bool = True) -> DataFrame:
+    """Lexicon surfaces that the general pass looks for: without Latin letters, and compounds left to their parts."""
+    usable = lexicon.select("surface").distinct().where(
+        (F.length("surface") > 0) & ~F.col("surface").rlike(LATIN_CLASS))
+    return usable.join(compound_split(lexicon).select("surface"), "surface", "left_anti") if split_compounds else usable
+
+
 @dataclass
 class TokenizerModel:
     """Compiled patterns and lookup tables for one dictionary and lexicon."""
@@ -129,11 +136,7 @@ class TokenizerModel:
     @staticmethod
     def general_pass(lexicon: DataFrame, split_compounds: bool = True) -> tuple[str, int]:
         """The general-pass pattern: usable lexicon surfaces, then script runs."""
-        usable = lexicon.select("surface").distinct().where(
-            (F.length("surface") > 0) & ~F.col("surface").rlike(LATIN_CLASS))
-        if split_compounds:
-            usable = usable.join(compound_split(lexicon).select("surface"), "surface", "left_anti")
-        lex_surfaces = [r[0] for r in usable.collect()]
+        lex_surfaces = [r[0] for r in usable_surfaces(lexicon, split_compounds).collect()]
         lex_pattern = longest_match_pattern(lex_surfaces)
         general = SCRIPT_RUNS if lex_pattern is None else "(?:" + lex_pattern + ")|" + SCRIPT_RUNS
         return general, len(lex_surfaces)

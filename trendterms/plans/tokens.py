@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from trendterms.functions.text import is_ascii_token
 from trendterms.operators.terms import is_common_or_proper_noun, is_custom_noun, long_enough, select_terms
-from trendterms.operators.tokenize import script_class, segment_pieces, with_positions
+from trendterms.operators.tokenize import script_class, segment_pieces, usable_surfaces, with_positions
+from trendterms.operators.word_costs import cheapest_words
 from trendterms.plans.context import Context
 from trendterms.plans.pipeline import gate_and_clean, spread
-from trendterms.sources.dictionary import CUSTOM_NOUN
+from trendterms.sources.dictionary import CUSTOM_NOUN, lexicon_scan
 
 TOKEN_COLUMNS = ["post_id", "ts", "token", "source", "tag", "pos1", "pos2"]
 
@@ -55,6 +56,15 @@ def tokenize_corpus(spark: SparkSession, root: str) -> DataFrame:
             .select("post_id", "ts", F.col("t.pos").alias("pos"), F.col("t.token").alias("token")))
 
 
+def word_cost_segmentation(spark: SparkSession, root: str) -> DataFrame:
+    """The text between dictionary hits, divided into words so that their lexicon costs are smallest."""
+    ctx = Context(spark, root)
+    lexicon = ctx.tables.lexicon()
+    words = lexicon_scan(lexicon).join(usable_surfaces(lexicon), "surface", "left_semi")
+    texts = _clean(ctx).select("post_id", "ts", ctx.tokenizer("*").general_text(F.col("text_clean")).alias("text"))
+    return cheapest_words(texts, words)
+
+
 def token_tag_lookup(spark: SparkSession, root: str) -> DataFrame:
     """Every token with its dictionary tag or lexicon part of speech."""
     ctx = Context(spark, root)
