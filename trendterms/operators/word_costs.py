@@ -104,6 +104,7 @@ def cheapest_words(texts: DataFrame, words: DataFrame, text_col: str = "text", k
               .select(*keep, F.col("b.pos").alias("from"), F.col("b.token").alias("block")))
     divided = (_starts(blocks.select("block").distinct(), words, longest or 1)
                .select("block", _pieces(highest or 0).alias("pieces")))
-    return (blocks.join(divided, "block").select(*keep, "from", "block", F.explode("pieces").alias("p"))
+    # explode would test each division for pieces first, and so work it out twice
+    return (blocks.join(divided, "block").select(*keep, "from", "block", F.explode_outer("pieces").alias("p")).where("p is not null")
             .select(*keep, (F.col("from") + F.col("p.i") - 1).cast("int").alias("pos"),
                     F.substring(F.col("block"), F.col("p.i"), F.col("p.n")).alias("token"), F.col("p.cost").alias("cost")))

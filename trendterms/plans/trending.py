@@ -17,7 +17,7 @@ from trendterms.plans.context import Context, default_k
 from trendterms.plans.delivery import SERVERS, deliver_trending, set_aside_rejects
 from trendterms.plans.groups import Group, group_messages
 from trendterms.plans.pipeline import emitted_payloads, rankings, window_counts
-from trendterms.session import run_folder
+from trendterms.session import checkpointed, run_folder
 from trendterms.sinks.console import print_lines, prints_report
 
 COMBOS = [{"profile": p, "window_minutes": L} for p in PROFILES for L in WINDOW_LENGTHS]
@@ -277,6 +277,16 @@ def approx_top_terms(spark: SparkSession, root: str, phi: float = 0.001, epsilon
     return heavy_hitters(t, "term", phi, epsilon)
 
 
+def approx_sliding_top_terms(spark: SparkSession, root: str) -> DataFrame:
+    """Every minute the nouns that make up a hundredth of the last hour or day, from one stored summary a minute."""
+    from trendterms.operators.sketches import pane_summaries, sliding_heavy_hitters
+    ctx = Context(spark, root)
+    panes = checkpointed(pane_counts(ctx.terms(("nouns",)), ()))
+    stored = run_folder(spark, "summaries") + "/minutes"
+    pane_summaries(panes).write.parquet(stored)
+    return sliding_heavy_hitters(spark.read.parquet(stored), ctx.ticks(), (60, 24 * 60))
+
+
 def kafka_publish(spark: SparkSession, root: str) -> DataFrame:
     """Send the dictionary messages to the queue, per topic in window_end order.
 
