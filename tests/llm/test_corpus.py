@@ -181,6 +181,27 @@ def test_licenses(spark):
     assert sorted((r.doc_id, r.license) for r in found) == [(1, "MIT"), (2, "CC-BY-NC-4.0"), (6, "Apache-2.0")]
 
 
+def test_each_notice_is_told_from_those_like_it(spark):
+    texts = [prose(40) + ". " + notice + ". " + prose(40) for _, notice in licenses.NOTICES]
+    both = "This work is licensed under the GNU General Public License, version 2. " + prose(5) + \
+        " This work is licensed under the GNU General Public License, version 3."
+    docs = spark.createDataFrame([*enumerate([*texts, both])], "doc_id long, text string")
+    found = sorted((r.doc_id, r.license) for r in licenses.find_licenses(docs).collect())
+    n = len(texts)
+    assert found == [*((i, name) for i, (name, _) in enumerate(licenses.NOTICES)), (n, "GPL-2.0"), (n, "GPL-3.0")]
+
+
+def test_parts_of_a_notice_count_by_the_containment_asked_for(spark):
+    docs = spark.createDataFrame([(1, "a b c d e f g " + prose(20))], "doc_id long, text string")
+    notice = [("made up", "a b c d e f g hhhhhhhh i j k")]
+    assert licenses.find_licenses(docs, notice).collect() == []
+    assert [round(r.containment, 3) for r in licenses.find_licenses(docs, notice, containment=0.3).collect()] == [0.429]
+
+
+def test_no_documents_have_no_licenses(spark):
+    assert licenses.find_licenses(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
 def test_url_rules(spark):
     urls = ["http://a.example.ORG/en/2", "x://example.org/en/17?q", "x://a.example.org/es/", "x://b.com/de/1", "x://b.com/fr", None,
             "no scheme", "x://org", "x://myorg/a", "x://h.net/a/b#c"]
