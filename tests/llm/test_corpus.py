@@ -168,6 +168,20 @@ def test_classifiers_on_held_out_documents(spark, sf01):
         assert judged.agg(F.avg((F.col("predicted") == F.col(label)).cast("int"))).first()[0] > 0.85
 
 
+def test_insults_of_few_texts_are_learnt():
+    # made-up insults: one in most toxic texts, one in a handful only, also with another ending
+    def text(*insults):
+        return " ".join(RANDOM.permutation([*prose(60).split(), *insults]))
+
+    toxic = [text("blockhead", "blockhead") for _ in range(150)] + [text("nitwit", "nitwit") for _ in range(12)]
+    clean = [text() for _ in range(800)]
+    model = toxicity.fit(pa.array(toxic + clean), np.repeat([1, 0], [len(toxic), len(clean)]))
+    rare, common = [text("nitwit", "nitwits") for _ in range(20)], [text("blockhead", "blockheads") for _ in range(20)]
+    scores = model.score(pa.array([*rare, *common, *(text() for _ in range(100)), prose(9000), "", None]))
+    assert scores[:20].min() > scores[40:].max()
+    assert (scores[20:40] >= 0.5).all() and (scores[40:] < 0.5).all()
+
+
 def test_classifiers_without_labels(docs, spark):
     labels = spark.createDataFrame([], "doc_id long, toxic int, quality int")
     assert toxicity.toxicity_scores(docs, labels).where("score between 0 and 1").count() == docs.count()

@@ -3,8 +3,9 @@
 A word is the bag of its character n-grams, so a misspelt or unseen word has
 nearly the vector of the word it comes from.  The vectors of a few successive
 words are averaged and passed to a linear softmax; embeddings and softmax are
-trained together.  A document is toxic when any of its stretches is, hence a
-long text is not cleared by what surrounds an insult.
+trained together.  A document's log odds add up what its stretches give, and a
+stretch without insults gives nothing, hence a long text is neither cleared nor
+condemned by what surrounds an insult.
 """
 
 from __future__ import annotations
@@ -25,10 +26,16 @@ DIMENSIONS = 8
 STRETCH_WORDS = 8
 #: Labelled documents that the model is fitted on, half of them toxic if there are so many.
 SAMPLE_ROWS = 3_000
-EPOCHS = 60
-#: Subwords that occur in a smaller share of the sample's texts, summed over their words, are not trained.
-LEAST_SHARE = 0.02
-STEP = 0.05
+EPOCHS = 150
+#: Subwords that occur in fewer of the sample's texts, summed over their words, are not trained.
+LEAST_TEXTS = 5
+STEP = 0.01
+#: How strongly training pulls vectors back to zero; subwords of few texts hardly get away from it.
+DECAY = 1e-4
+#: Factor on the averaged vectors, so that few subwords among many can tell.
+GAIN = 20.0
+#: Log odds of a stretch without evidence.
+PLAIN_STRETCH = -3.0
 
 
 def subwords(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -62,19 +69,25 @@ class SubwordClassifier:
         self.weight, self.bias = weight, bias
 
     def score(self, texts: pa.Array) -> np.ndarray:
-        """Probability that a stretch of each text is toxic; that of an empty stretch for a text without words."""
+        """Probability that each text is toxic; that of no evidence for a text without words."""
         words = read_words(texts)
-        plain = 1 / (1 + np.exp(-self.bias))
         if not len(words.code):
-            return np.full(len(texts), plain)
+            return np.full(len(texts), _chance(self.bias))
         _, first, which = np.unique(words.code, return_index=True, return_inverse=True)
         key, begin = subwords(words.data, words.start[first], words.end[first])
         each = np.add.reduceat(self.weight[key], begin) / np.diff(np.append(begin, len(key)))
         stretch, text = _stretches(words.first)
-        logit = np.add.reduceat(each[which], stretch) / STRETCH_WORDS + self.bias
-        clean = np.full(len(texts), 0.0)
-        np.add.at(clean, text, -np.logaddexp(0, logit))
-        return np.where(words.counts > 0, -np.expm1(clean), plain)
+        logit = np.add.reduceat(each[which], stretch) / STRETCH_WORDS + PLAIN_STRETCH
+        return _chance(_evidence(logit, text, len(texts)) + self.bias)
+
+
+def _chance(logit: np.ndarray | float) -> np.ndarray | float:
+    return np.exp(-np.logaddexp(0, -logit))
+
+
+def _evidence(logit: np.ndarray, text: np.ndarray, texts: int) -> np.ndarray:
+    """What the stretches of each text add to its log odds."""
+    return np.bincount(text, np.logaddexp(0, logit) - np.logaddexp(0, PLAIN_STRETCH), texts)
 
 
 def _stretches(first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -86,7 +99,7 @@ def _stretches(first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fit(texts: pa.Array, toxic: np.ndarray, weight: np.ndarray | None = None, seed: int = 7) -> SubwordClassifier:
-    """Train embeddings and softmax on labelled texts, each with a weight, by gradient descent."""
+    """Train embeddings and softmax on labelled texts, each with a weight, by gradient descent with Adam's steps."""
     weight = np.ones(len(texts)) if weight is None or not len(texts) else weight / weight.mean()
     words = read_words(texts)
     if not len(words.code) or not len(toxic) or toxic.min() == toxic.max():
@@ -98,37 +111,31 @@ def fit(texts: pa.Array, toxic: np.ndarray, weight: np.ndarray | None = None, se
     key, begin = subwords(words.data, words.start[index], words.end[index])
     size = np.diff(np.append(begin, len(key)))
     owner = np.repeat(np.arange(len(index), dtype=np.int32), size)
-    # a subword of a few texts teaches nothing that holds elsewhere
-    common = np.bincount(key, holders[owner], BUCKETS)[key] >= LEAST_SHARE * len(texts)
+    common = np.bincount(key, holders[owner], BUCKETS)[key] >= LEAST_TEXTS
     key, owner = key[common], owner[common]
     stretch, text = _stretches(words.first)
     place = np.repeat(np.arange(len(stretch)), np.diff(np.append(stretch, len(which))))
 
     random = np.random.default_rng(seed)
-    embedding = random.normal(0, 0.1, (BUCKETS, DIMENSIONS))
-    softmax, bias = random.normal(0, 1, DIMENSIONS), np.array([-6.0])
     used = np.unique(key)
     local = np.searchsorted(used, key)
-    small = embedding[used]
-    speed = [np.zeros_like(p) for p in (small, softmax, bias)]
-    target = toxic.astype(float)
-    for _ in range(EPOCHS):
-        each = np.bincount(owner, (small @ softmax)[local], len(index)) / size
-        logit = np.bincount(place, each[which], len(stretch)) / STRETCH_WORDS + bias[0]
-        chance = 1 / (1 + np.exp(-logit))
-        clean = np.minimum(np.bincount(text, -np.logaddexp(0, logit), len(texts)), -1e-9)
-        pull = np.where(target > 0, -np.exp(clean) / -np.expm1(clean), 1.0)
-        slope = (pull * weight)[text] * chance / len(texts)
-        of_words = np.bincount(which, slope[place], len(index)) / STRETCH_WORDS / size
+    embedding, softmax, bias = random.normal(0, 0.01, (len(used), DIMENSIONS)), random.normal(0, 1, DIMENSIONS), np.array([-2.0])
+    values = (embedding, softmax, bias)
+    mean, square = [np.zeros_like(v) for v in values], [np.zeros_like(v) for v in values]
+    for epoch in range(1, EPOCHS + 1):
+        each = GAIN * np.bincount(owner, (embedding @ softmax)[local], len(index)) / size
+        logit = np.bincount(place, each[which], len(stretch)) / STRETCH_WORDS + PLAIN_STRETCH
+        error = weight * (_chance(_evidence(logit, text, len(texts)) + bias[0]) - toxic) / len(texts)
+        of_stretches = error[text] * _chance(logit)
+        of_words = GAIN * np.bincount(which, of_stretches[place], len(index)) / STRETCH_WORDS / size
         of_subwords = np.bincount(local, of_words[owner], len(used))
-        slopes = (np.outer(of_subwords, softmax), of_subwords @ small, np.array([slope.sum()]))
-        # steps in proportion to the slope, so that subwords of many texts learn and those of a few don't
-        for value, moving, change in zip((small, softmax, bias), speed, slopes):
-            moving *= 0.9
-            moving -= STEP * change / (np.abs(change).max() + 1e-12)
-            value += moving
+        slopes = (np.outer(of_subwords, softmax) + DECAY * embedding, of_subwords @ embedding, np.array([error.sum()]))
+        for value, m, s, slope in zip(values, mean, square, slopes):
+            m += 0.1 * (slope - m)
+            s += 0.01 * (slope ** 2 - s)
+            value -= STEP * m / (1 - 0.9 ** epoch) / (np.sqrt(s / (1 - 0.99 ** epoch)) + 1e-8)
     learnt = np.zeros(BUCKETS)
-    learnt[used] = small @ softmax
+    learnt[used] = GAIN * (embedding @ softmax)
     return SubwordClassifier(learnt, float(bias[0]))
 
 
