@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from compare import duck_rows, spark_rows
 from trendterms.operators import ranking as rk
-from trendterms.operators.windows import TickRange, pane_counts, sliding_counts, window_membership
+from trendterms.operators.windows import TickRange, busy_windows, pane_counts, sliding_counts, window_membership
 from trendterms.plans import trending
 from trendterms.plans.context import Context
 from trendterms.streaming.engine import TickEmitter
@@ -134,3 +134,15 @@ def test_distinct_terms_equals_expanded_count(spark, odd):
     got = {(r[0], r[1], r[2]): r[3] for r in trending.distinct_terms(spark, odd).collect()}
     assert len(got) == 3 * 2 * ctx.ticks().count
     assert {k: v for k, v in got.items() if v} == dict(per_window)
+
+
+def test_busy_windows_equal_joined_counts_without_a_join(spark):
+    panes = pane_counts(terms_frame(spark, FILES + [[("a", "00:03:%02d" % i) for i in range(5)]]), ())
+    ticks = TickRange.of(terms_frame(spark, FILES))
+    busy = busy_windows(panes, ticks, least=3)
+    counts = sliding_counts(panes, ticks, keys=())
+    pick = lambda length, name: counts.where(F.col("window_minutes") == length).select("window_end", "term", F.col("n").alias(name))
+    joined = pick(5, "n_short").where("n_short >= 3").join(pick(60, "n_long"), ["window_end", "term"])
+    assert sorted(busy.collect()) == sorted(joined.collect()) != []
+    assert "Join" not in busy._jdf.queryExecution().optimizedPlan().toString()
+    assert busy_windows(panes, TickRange(None, None), least=3).collect() == []

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from trendterms.operators import ranking as rk
 from trendterms.operators.terms import PROFILES
-from trendterms.operators.windows import WINDOW_LENGTHS, TickRange, pane_counts, sliding_counts, plus_minutes
+from trendterms.operators.windows import WINDOW_LENGTHS, TickRange, busy_windows, pane_counts, plus_minutes
 from trendterms.plans.context import Context, default_k
 from trendterms.plans.delivery import SERVERS, deliver_trending, set_aside_rejects
 from trendterms.plans.groups import Group, group_messages
@@ -228,12 +228,9 @@ def _rank_changes(spark: SparkSession, root: str, length: int) -> DataFrame:
 def rising_terms(spark: SparkSession, root: str) -> DataFrame:
     """Terms whose 5-minute count is at least 3, scored against their 60-minute rate."""
     ctx = Context(spark, root)
-    c = _counts(ctx, ("nouns",))
-    n5 = c.where(F.col("window_minutes") == 5).where(F.col("n") >= 3).select("window_end", "term", F.col("n").alias("n5"))
-    n60 = c.where(F.col("window_minutes") == 60).select("window_end", "term", F.col("n").alias("n60"))
-    return (n5.join(n60, ["window_end", "term"])
-            .select("window_end", "term", "n5", "n60",
-                    ((F.col("n5") / 5.0) / (F.col("n60") / 60.0)).cast("double").alias("score")))
+    busy = busy_windows(pane_counts(ctx.terms(("nouns",)), ()), ctx.ticks(), least=3)
+    return busy.select("window_end", "term", F.col("n_short").alias("n5"), F.col("n_long").alias("n60"),
+                       ((F.col("n_short") / 5.0) / (F.col("n_long") / 60.0)).cast("double").alias("score"))
 
 
 def term_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
