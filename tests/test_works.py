@@ -37,6 +37,15 @@ def test_recommendations_equal_one_by_one_comparison(spark):
     assert works.recommend(spark.createDataFrame([], "user_id long, title string")).collect() == []
 
 
+def test_recommendations_over_several_blocks(spark, monkeypatch):
+    for name, size in (("SHELF_BLOCK", 20), ("TITLE_BLOCK", 12), ("ROWS_AT_ONCE", 7)):
+        monkeypatch.setattr(works, name, size)
+    pick = random.Random(4)
+    known = [(u, f"t{int(pick.paretovariate(0.7)) % 40}") for u in range(90) for _ in range(pick.randint(1, 6))]
+    got = works.recommend(spark.createDataFrame(known, "user_id long, title string"))
+    assert {(r["user_id"], r["rank"]): (r["title"], r["score"]) for r in got.collect()} == suggestions(known)
+
+
 def test_recommendations_beat_the_most_popular_titles(spark):
     # made-up accounts: each has a taste for one of four groups of titles and posts one more title later
     pick = random.Random(8)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ from trendterms.session import checkpointed
 SUGGESTED = 10
 #: Likenesses are added up as whole numbers, so that a score doesn't depend on the order of its parts.
 _FINE = 10**12
+#: Accounts' combinations of titles, and titles, that are compared in one task; rows of one matrix product.
+SHELF_BLOCK, TITLE_BLOCK, ROWS_AT_ONCE = 4096, 1024, 512
 #: The time span of a name that no alias entry limits.
 _ALWAYS = ("0001-01-01", "9999-12-31")
 
@@ -36,22 +40,86 @@ def recommend(known: DataFrame, top: int = SUGGESTED) -> DataFrame:
     its likeness to all that the account knows.  Accounts that know the same
     titles get the same ones, so each combination of titles is scored once.
     """
-    users = checkpointed(known.groupBy("user_id").agg(F.sort_array(F.collect_set("title")).alias("titles")))
+    known = checkpointed(known.select("user_id", "title").distinct())
+    # numbers in the order of the titles, so that they break ties alike
+    names = checkpointed(known.select("title").distinct().withColumn("t", F.row_number().over(Window.orderBy("title")) - 1))
+    users = checkpointed(known.join(names, "title").groupBy("user_id").agg(F.sort_array(F.collect_set("t")).alias("titles")))
     shelves = checkpointed(users.groupBy("titles").agg(F.count("*").alias("n"))).withColumn("shelf", F.monotonically_increasing_id())
-    both = (shelves.select("n", "titles", F.explode("titles").alias("own")).select("n", "own", F.explode("titles").alias("other"))
-            .groupBy("own", "other").agg(F.sum("n").alias("n")))
+    both = _known_together(shelves, names.count(), shelves.count())
     both = checkpointed(both)
     alone = both.where("own = other").select(F.col("own").alias("name"), F.col("n").alias("fans"))
     alike = (both.where("own <> other").join(alone, F.col("own") == F.col("name")).drop("name").withColumnRenamed("fans", "own_fans")
              .join(alone, F.col("other") == F.col("name"))
              .select("own", "other", F.round(F.col("n") / F.sqrt(F.col("own_fans") * F.col("fans")) * _FINE).cast("long").alias("likeness")))
-    scores = (shelves.select("shelf", "titles", F.explode("titles").alias("own")).join(alike, "own")
-              .where(~F.array_contains("titles", F.col("other")))
-              .groupBy("shelf", "other").agg(F.round(F.sum("likeness") / _FINE, 6).alias("score")).where("score > 0"))
+    scores = (_likeness_sums(shelves, alike, names.count(), shelves.count(), top)
+              .select("shelf", "other", F.round(F.col("likeness") / _FINE, 6).alias("score")).where("score > 0"))
     place = F.row_number().over(Window.partitionBy("shelf").orderBy(F.desc("score"), "other"))
-    best = scores.withColumn("rank", place).where(F.col("rank") <= top)
+    best = scores.withColumn("rank", place).where(F.col("rank") <= top).join(names, F.col("other") == F.col("t"))
     return (users.join(shelves.select("titles", "shelf"), "titles").select("user_id", "shelf").join(best, "shelf")
-            .select("user_id", "rank", F.col("other").alias("title"), "score"))
+            .select("user_id", "rank", "title", "score"))
+
+
+def _blocks(shelves: DataFrame, n_titles: int, n_shelves: int) -> tuple[DataFrame, int, int]:
+    """The shelves dealt into blocks, each once for every panel of titles; and how many blocks and panels there are."""
+    blocks, panels = -(-n_shelves // SHELF_BLOCK) or 1, -(-n_titles // TITLE_BLOCK) or 1
+    return shelves.select("shelf", "n", "titles", F.pmod(F.xxhash64("shelf"), F.lit(blocks)).alias("block"),
+                          F.explode(F.sequence(F.lit(0), F.lit(panels - 1))).alias("panel")), blocks, panels
+
+
+def _known_together(shelves: DataFrame, n_titles: int, n_shelves: int) -> DataFrame:
+    """Rows (own, other, n): how many accounts know both titles, as one product of matrices a block of shelves."""
+
+    def count(key: tuple, some: pd.DataFrame) -> pd.DataFrame:
+        first, width = int(key[1]) * TITLE_BLOCK, min(TITLE_BLOCK, n_titles - int(key[1]) * TITLE_BLOCK)
+        sums = np.zeros((n_titles, width))
+        for begin in range(0, len(some), ROWS_AT_ONCE):
+            part = some.iloc[begin:begin + ROWS_AT_ONCE]
+            has = np.zeros((len(part), n_titles))
+            has[np.repeat(np.arange(len(part)), part["titles"].map(len)), np.concatenate(part["titles"].to_list())] = 1
+            sums += has.T @ (has[:, first:first + width] * part["n"].to_numpy()[:, None])
+        own, other = np.nonzero(sums)
+        return pd.DataFrame({"own": own, "other": other + first, "n": sums[own, other].astype(np.int64)})
+
+    return (_blocks(shelves, n_titles, n_shelves)[0].groupBy("block", "panel").applyInPandas(count, "own int, other int, n long")
+            .groupBy("own", "other").agg(F.sum("n").alias("n")))
+
+
+def _likeness_sums(shelves: DataFrame, alike: DataFrame, n_titles: int, n_shelves: int, top: int) -> DataFrame:
+    """Rows (shelf, other, likeness): the titles with the largest sums of likeness to a shelf's titles.
+
+    Blocks of shelves meet blocks of titles, and each pair of blocks is one
+    product of matrices.  Every shelf keeps its ``top`` titles of a block and those so near
+    to them that rounding may make them equal.
+    """
+    left, blocks, _ = _blocks(shelves, n_titles, n_shelves)
+    right = alike.select("own", "other", "likeness", F.explode(F.expr(f"sequence(0L, {blocks - 1}L)")).alias("block"),
+                         F.floor(F.col("other") / TITLE_BLOCK).cast("int").alias("panel"))
+
+    def add_up(key: tuple, some: pd.DataFrame, pairs: pd.DataFrame) -> pd.DataFrame:
+        first, width = int(key[1]) * TITLE_BLOCK, min(TITLE_BLOCK, n_titles - int(key[1]) * TITLE_BLOCK)
+        owned, at = np.unique(pairs["own"].to_numpy(), return_inverse=True)
+        likeness = np.zeros((len(owned), width))
+        likeness[at, pairs["other"].to_numpy() - first] = pairs["likeness"].to_numpy()
+        found = []
+        for begin in range(0, len(some) if len(owned) else 0, ROWS_AT_ONCE):
+            part = some.iloc[begin:begin + ROWS_AT_ONCE]
+            row = np.repeat(np.arange(len(part)), part["titles"].map(len))
+            title = np.concatenate(part["titles"].to_list())
+            place = np.minimum(np.searchsorted(owned, title), len(owned) - 1)
+            has = np.zeros((len(part), len(owned)))
+            liked = owned[place] == title
+            has[row[liked], place[liked]] = 1
+            sums = has @ likeness          # whole numbers below 2 ** 53, so exact
+            here = (title >= first) & (title < first + width)
+            sums[row[here], title[here] - first] = 0
+            least = np.partition(sums, -top, axis=1)[:, -top, None] if width > top else np.zeros((len(part), 1))
+            shelf, other = np.nonzero((sums > 0) & (sums >= least - 2 * _FINE // 10**6))
+            found.append(pd.DataFrame({"shelf": part["shelf"].to_numpy()[shelf], "other": (other + first).astype(np.int32),
+                                       "likeness": sums[shelf, other].astype(np.int64)}))
+        return pd.concat(found) if found else pd.DataFrame({"shelf": [], "other": [], "likeness": []})
+
+    return (left.groupBy("block", "panel").cogroup(right.groupBy("block", "panel"))
+            .applyInPandas(add_up, "shelf long, other int, likeness long"))
 
 
 def work_history(spark: SparkSession, root: str) -> DataFrame:
