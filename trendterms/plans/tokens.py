@@ -49,10 +49,8 @@ def dictionary_segmentation(spark: SparkSession, root: str) -> DataFrame:
 def tokenize_corpus(spark: SparkSession, root: str) -> DataFrame:
     """General-pass tokens with their position in the hit-replaced text."""
     ctx = Context(spark, root)
-    tk = ctx.tokenizer("*")
-    clean = _clean(ctx).withColumn("g", tk.general_text(F.col("text_clean")))
-    toks = F.regexp_extract_all(F.col("g"), F.lit(tk.general_pattern), 0)
-    return (clean.select("post_id", "ts", F.explode(with_positions(toks, F.col("g"))).alias("t"))
+    found = ctx.tokenizer("*").scanned(F.col("text_clean"))
+    return (_clean(ctx).select("post_id", "ts", F.explode(found).alias("t")).where("t.source = 'general'")
             .select("post_id", "ts", F.col("t.pos").alias("pos"), F.col("t.token").alias("token")))
 
 
@@ -115,7 +113,8 @@ def new_term_candidates(spark: SparkSession, root: str) -> DataFrame:
     tk = ctx.tokenizer("*")
     text = F.col("text_clean")
     clean = _clean(ctx)
-    runs = (clean.select("post_id", "ts", F.explode(tk.general_tokens(text)).alias("token"))
+    runs = (clean.select("post_id", "ts", F.explode(tk.scanned(text)).alias("t"))
+            .where("t.source = 'general'").select("post_id", "ts", "t.token")
             .where(script_class(F.col("token")).isin("katakana", "latin")))
     lex = ctx.tables.lexicon().select(F.col("surface").alias("token")).distinct()
     dic = tk.dictionary.select(F.col("surface").alias("token"))
