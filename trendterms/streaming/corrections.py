@@ -31,19 +31,39 @@ def ranking_changes(panes: DataFrame, after: int | None, until: int, length: int
 
     ``panes`` are those of ``arrival_panes``.  A ranking is issued at its window's
     end; what is known later makes new versions of it.  Counts only grow, so
-    a version can only hold terms of the first one's top and those that came late.
+    a version can only hold terms of the first one's top and late ones that reach its last place.
     """
     begun = F.greatest("w", F.lit(after)) if after is not None else F.col("w")
-    sums = (panes.withColumn("w", F.explode(F.expr(f"sequence(posted + 1, posted + {length})")))
-            .select("w", "term", "n", F.greatest("known", begun).alias("m")).where(F.greatest("w", "m") <= until)
-            .groupBy("w", "term", "m").agg(F.sum("n").alias("n")))
+    # at most two changes of a first version's count for each pane; only what is known later is spread over its windows
+    known = F.greatest("known", F.col("posted") + 1)
+    enters = F.when(F.col("known") <= F.lit(after).cast("long"), F.col("posted") + 1).otherwise(known)
+    moves = F.array(F.struct(enters.alias("t"), F.col("n").alias("d")),
+                    F.struct((F.col("posted") + length + 1).alias("t"), (-F.col("n")).alias("d")))
+    points = (panes.where(enters <= F.col("posted") + length).select("term", F.explode(moves).alias("p"))
+              .groupBy("term", F.col("p.t").alias("t")).agg(F.sum("p.d").alias("d")))
+    by_time = Window.partitionBy("term").orderBy("t")
+    first = checkpointed(
+        points.select("term", "t", F.sum("d").over(by_time).alias("n"), F.lead("t").over(by_time).alias("until"))
+        .where(F.col("n") > 0).where(F.col("t") <= until)
+        .select("term", "n", F.explode(F.sequence("t", F.least(F.col("until") - 1, F.lit(until)))).alias("w")))
+    late = (panes.where(F.col("known") > F.greatest(F.col("posted") + 1, F.lit(after)))
+            .withColumn("w", F.explode(F.expr(f"sequence(posted + 1, least(known - 1, posted + {length}))")))
+            .where((F.col("known") <= until) & (F.col("known") > begun))
+            .groupBy("w", "term", F.col("known").alias("m")).agg(F.sum("n").alias("n")))
+    late = checkpointed(late)
     if after is not None:
-        moved = sums.where(F.col("m") > after).select("w").distinct()
-        sums = sums.join(moved, "w", "left_semi")
-    sums = checkpointed(sums)
-    first, late = sums.where(F.col("m") == begun), sums.where(F.col("m") > begun)
-    named = rk.top_k(first, top, ("w",)).select("w", "term").union(late.select("w", "term")).distinct()
-    versions = sums.select("w", begun.alias("m")).union(late.select("w", "m")).distinct()
+        moved = late.select("w").distinct()
+        first = first.where(F.col("w") > after).unionByName(first.where(F.col("w") <= after).join(moved, "w", "left_semi"))
+    # counts only grow: a term that ends below the first version's last place never takes one
+    top_first = rk.top_k(first, top, ("w",))
+    bar = top_first.where(F.col("rank") == top).select("w", F.col("n").alias("bar"))
+    grown = (late.groupBy("w", "term").agg(F.sum("n").alias("more")).join(first, ["w", "term"], "left").join(bar, "w", "left")
+             .where(F.col("more") + F.coalesce("n", F.lit(0)) >= F.coalesce("bar", F.lit(0))))
+    named = checkpointed(top_first.select("w", "term").union(grown.select("w", "term")).distinct())
+    late = late.join(named, ["w", "term"], "left_semi")
+    sums = first.join(named, ["w", "term"], "left_semi").select("w", "term", begun.alias("m"), "n").union(late.select("w", "term", "m", "n"))
+    versions = (first.select("w").union(late.select("w")).distinct().select("w", begun.alias("m"))
+                .union(late.select("w", "m")).distinct())
     order = Window.partitionBy("w").orderBy("m")
     versions = (versions.withColumn("v", F.row_number().over(order)).withColumn("next_m", F.lead("m").over(order)))
     counted = (named.join(versions, "w").join(sums, ["w", "term", "m"], "left")
