@@ -16,6 +16,12 @@ def test_trending_plan_stays_in_jvm(spark, sf001):
             assert bad not in text, (job.__name__, bad)
 
 
+def test_posts_are_not_copied_into_their_windows(spark, sf001):
+    """Window ends are listed after all counting, not for each post before it."""
+    steps = [line for line in plan_text(trending.term_post_counts(spark, sf001)).splitlines() if "Generate explode" in line or "HashAggregate" in line]
+    assert "Generate explode(sequence(" in steps[0], steps[0]
+
+
 def test_scan_reads_only_needed_columns(spark, sf001):
     text = plan_text(ingest.script_gate(spark, sf001))
     scan = [line for line in text.splitlines() if "FileScan parquet" in line][0]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from trendterms.operators import ranking as rk
 from trendterms.operators.terms import PROFILES
-from trendterms.operators.windows import WINDOW_LENGTHS, TickRange, busy_windows, pane_counts, plus_minutes
+from trendterms.operators.windows import WINDOW_LENGTHS, TickRange, busy_windows, pane_counts, plus_minutes, stretches
 from trendterms.plans.context import Context, default_k
 from trendterms.plans.delivery import SERVERS, deliver_trending, set_aside_rejects
 from trendterms.plans.groups import Group, group_messages
@@ -169,10 +169,10 @@ def term_post_counts(spark: SparkSession, root: str) -> DataFrame:
     """Distinct posts per term in every 60-minute window (nouns profile).
 
     Occurrences are shuffled by (term, post_id) once.  For each pair the
-    distinct panes are sorted, and each pane emits only the window ends not
-    already covered by the previous pane, so every (term, post, window) is
-    produced exactly once and the final count aggregates partially before
-    its shuffle.
+    distinct panes are sorted, and each pane adds one post from the first
+    window end not already covered by the previous pane.  These changes are
+    added up per term and minute before their shuffle, so no post is copied
+    into the windows that it counts in.
     """
     from pyspark.sql import Window
 
@@ -185,10 +185,11 @@ def term_post_counts(spark: SparkSession, root: str) -> DataFrame:
         F.least(F.lit(60), ((F.unix_micros("pane") - F.unix_micros(prev)) / 60_000_000).cast("int")))
     firsts = panes.withColumn("gap", gap)
     # pane p covers ends p+1..p+60; the previous pane q already covered up to q+60 = p+(60-gap).
-    ends = firsts.withColumn("k", F.explode(F.sequence(F.lit(61) - F.col("gap"), F.lit(60)))) \
-        .withColumn("window_end", plus_minutes(F.col("pane"), F.col("k"))) \
-        .where(ticks.contains(F.col("window_end")))
-    return ends.groupBy("window_end", "term").agg(F.count(F.lit(1)).alias("n_posts"))
+    moves = F.array(F.struct((F.lit(61) - F.col("gap")).alias("k"), F.lit(1).alias("d")), F.struct(F.lit(61).alias("k"), F.lit(-1).alias("d")))
+    changes = (firsts.select("term", "pane", F.explode(moves).alias("m"))
+               .select("term", plus_minutes(F.col("pane"), F.col("m.k")).alias("t"), F.col("m.d").alias("d")))
+    ends = F.sequence("lo", "hi", F.expr("interval 1 minute"))
+    return stretches(changes, ticks, ("term",)).select(F.explode(ends).alias("window_end"), "term", F.col("c").alias("n_posts"))
 
 
 def daily_term_counts(spark: SparkSession, root: str) -> DataFrame:
