@@ -1,6 +1,7 @@
 """Plan shape: no Python in the hot path, no nested loops, pruned scans, no extra shuffles."""
 
 from trendterms.plans import ingest, tokens, trending
+from trendterms.plans.context import Context
 
 
 def plan_text(df):
@@ -16,6 +17,12 @@ def test_trending_plan_stays_in_jvm(spark, sf001):
             assert bad not in text, (job.__name__, bad)
 
 
+def test_long_word_pattern_is_compiled_once(spark, sf001):
+    """SQL functions compare their pattern in each row, which takes longer than the search if it lists all words."""
+    text = plan_text(trending.term_counts(spark, sf001))
+    assert "UDF(" in text and Context(spark, sf001).tokenizer("*").general_pattern[:200] not in text
+
+
 def test_posts_are_not_copied_into_their_windows(spark, sf001):
     """Window ends are listed after all counting, not for each post before it."""
     steps = [line for line in plan_text(trending.term_post_counts(spark, sf001)).splitlines() if "Generate explode" in line or "HashAggregate" in line]
