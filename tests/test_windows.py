@@ -2,17 +2,19 @@
 
 import collections
 import datetime as dt
+import random
 
 from pyspark.sql import functions as F
 
 from compare import duck_rows, spark_rows
 from trendterms.operators import ranking as rk
-from trendterms.operators.windows import TickRange, busy_windows, pane_counts, sliding_counts, window_membership
+from trendterms.operators.windows import TickRange, busy_windows, expand_segments, leading_segments, pane_counts, sliding_counts, window_membership, window_segments
 from trendterms.plans import trending
 from trendterms.plans.context import Context
 from trendterms.streaming.engine import TickEmitter
 
 B = dt.datetime(2024, 1, 1)
+MINUTE = dt.timedelta(minutes=1)
 # made-up term occurrences: (file, term, time)
 FILES = [
     [("a", "00:00:10"), ("a", "00:00:20"), ("b", "00:00:59")],
@@ -146,3 +148,17 @@ def test_busy_windows_equal_joined_counts_without_a_join(spark):
     assert sorted(busy.collect()) == sorted(joined.collect()) != []
     assert "Join" not in busy._jdf.queryExecution().optimizedPlan().toString()
     assert busy_windows(panes, TickRange(None, None), least=3).collect() == []
+
+
+def test_rare_terms_are_not_listed_for_rankings(spark):
+    """The first K stay the same, ties included, and terms far below them get no window rows."""
+    pick = random.Random(5)
+    rows = [("p", B + MINUTE * m, f"t{i}", 1 + pick.randrange(200 // (i + 1)))
+            for m in range(150) if not 70 <= m < 80 for i in range(100 if m < 120 else 4) if pick.random() < 0.5]      # made-up counts
+    panes = spark.createDataFrame(rows, "profile string, pane_start timestamp, term string, n long")
+    ticks = TickRange.of(panes, "pane_start")
+    segments = window_segments(panes, ticks).persist()
+    counts, leading = expand_segments(segments), expand_segments(leading_segments(segments, ticks, 5))
+    assert spark_rows(rk.top_k(leading, 5).select(*counts.columns, "rank")) == spark_rows(rk.top_k(counts, 5).select(*counts.columns, "rank"))
+    whole_hour = (F.col("window_minutes") == 60) & (F.col("window_end") >= F.lit(at("01:00:00")))
+    assert leading.where(whole_hour).count() < counts.where(whole_hour).count() / 3

@@ -16,7 +16,7 @@ from trendterms.operators.windows import WINDOW_LENGTHS, TickRange, busy_windows
 from trendterms.plans.context import Context, default_k
 from trendterms.plans.delivery import SERVERS, deliver_trending, set_aside_rejects
 from trendterms.plans.groups import Group, group_messages
-from trendterms.plans.pipeline import emitted_payloads, rankings, window_counts
+from trendterms.plans.pipeline import emitted_payloads, leading_counts, rankings, window_counts
 from trendterms.session import checkpointed, run_folder
 from trendterms.sinks.console import print_lines, prints_report
 
@@ -27,6 +27,12 @@ def _counts(ctx: Context, profiles=PROFILES, lengths=WINDOW_LENGTHS) -> DataFram
     return window_counts(ctx.terms(profiles), ctx.ticks(), lengths)
 
 
+def _rankings(ctx: Context) -> DataFrame:
+    """The first K terms of every profile and window."""
+    k = default_k(ctx)
+    return rankings(leading_counts(ctx.terms(), ctx.ticks(), k), k)
+
+
 def term_counts(spark: SparkSession, root: str) -> DataFrame:
     """Occurrences per (profile, pane_start, term)."""
     return pane_counts(Context(spark, root).terms())
@@ -68,20 +74,18 @@ def rank_terms(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_k(spark: SparkSession, root: str) -> DataFrame:
-    ctx = Context(spark, root)
-    return rankings(_counts(ctx), default_k(ctx)).select(
+    return _rankings(Context(spark, root)).select(
         "profile", "window_minutes", "window_end", "rank", "term", "n")
 
 
 def ranking_payload(spark: SparkSession, root: str) -> DataFrame:
-    ctx = Context(spark, root)
-    return rk.payloads(rankings(_counts(ctx), default_k(ctx)))
+    return rk.payloads(_rankings(Context(spark, root)))
 
 
 def tick_emission(spark: SparkSession, root: str) -> DataFrame:
     """A payload for every tick, window length and profile ('' when empty)."""
     ctx = Context(spark, root)
-    return emitted_payloads(_counts(ctx), ctx.ticks(), default_k(ctx), COMBOS)
+    return rk.tick_emission(rk.payloads(_rankings(ctx)), ctx.ticks(), COMBOS)
 
 
 def _dictionary_emission(ctx: Context) -> DataFrame:
