@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trendterms.operators.windows import TickRange
 from trendterms.plans.context import Context, default_k
-from trendterms.plans.pipeline import rankings, window_counts
+from trendterms.plans.pipeline import leading_counts, rankings
 from trendterms.sinks.tables import read_stored, replace_windows
 from trendterms.sources.posts import post_source
 
@@ -21,8 +21,8 @@ def archive_rankings(ctx: Context, posts: DataFrame, archive_dir: str) -> TickRa
     ticks = TickRange.of(stream)
     if ticks.empty:
         return ticks
-    counts = window_counts(ctx.component_rules().terms(stream), ticks)
-    top = rankings(counts, default_k(ctx)).select("profile", "window_minutes", "window_end", "rank", "term", "n")
+    k = default_k(ctx)
+    top = rankings(leading_counts(ctx.component_rules().terms(stream), ticks, k), k).select("profile", "window_minutes", "window_end", "rank", "term", "n")
     replace_windows(ctx.spark, archive_dir, top, ticks.first_us, ticks.last_us)
     return ticks
 
